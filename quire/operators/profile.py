@@ -202,3 +202,41 @@ def process_by_mode(listing: DataFrame, mode: str, source_root: str | None = Non
 def flatten_profile(df: DataFrame, struct_col: str = "profile") -> DataFrame:
     """Expand a profile struct column into the nine flat result columns."""
     return df.select("id", "modificationTime", f"{struct_col}.*").select(*RESULT_COLUMNS)
+
+
+def write_trimmed_files(listing: DataFrame, source_root: str, dest_root: str,
+                        max_pages: int = 10, subfolder: str | None = None,
+                        flat: bool = False, mounts: Mounts | None = None,
+                        size_limit: int | None = None) -> DataFrame:
+    """Write the copy of every readable PDF and report one status row per
+    such file: ``path``, ``modificationTime``, ``target``, ``written``,
+    ``error``.  Eager, like :func:`profile_and_trim`."""
+    rows = trimmed_rows(listing, source_root, dest_root, max_pages, subfolder, flat, size_limit)
+    staged = write_copies(rows, mounts)
+    return (staged.where(F.col("written").isNotNull())
+            .select("path", "modificationTime", "target", "written",
+                    F.col("write_error").alias("error")))
+
+
+def check_copies(result: DataFrame, files_under_dest: DataFrame) -> DataFrame:
+    """Read written copies back: per distinct ``trimmed_path`` of trimmed rows,
+    the pages expected (newest version's row), the pages found in the file
+    at that path (NULL if absent or unreadable) and whether they agree.
+
+    ``files_under_dest`` is a listing of the destination (with bytes), e.g.
+    :func:`quire.sources.files.scan_files` over it.
+    """
+    expected = (result.where(F.col("trimmed"))
+                .groupBy("trimmed_path")
+                .agg(F.max_by("pages_after_trim", F.struct("modificationTime", "id"))
+                     .alias("expected_pages")))
+    found = (files_under_dest.join(expected.select(F.col("trimmed_path").alias("path")),
+                                   "path", "left_semi")
+             .select(F.col("path").alias("trimmed_path"),
+                     page_count(F.col("content")).alias("_p"))
+             .select("trimmed_path", F.col("_p.total_pages").alias("copy_pages")))
+    out = expected.join(found, "trimmed_path", "left")
+    return out.select("trimmed_path", F.col("expected_pages").cast("int"),
+                      F.col("copy_pages").cast("int"),
+                      F.coalesce(F.col("copy_pages") == F.col("expected_pages"), F.lit(False))
+                      .alias("ok"))

@@ -1 +1 @@
-"""sinks"""
+"""Outputs: the result table and the trimmed copies."""

@@ -20,6 +20,7 @@ A stream takes each path once, so it commits immediately instead.
 
 from __future__ import annotations
 
+import errno
 import os
 import uuid
 
@@ -40,6 +41,19 @@ def _stage_name(target_local: str, version_id: str) -> str:
     return os.path.join(os.path.dirname(target_local), f".quire-{version_id}.stage")
 
 
+def _check_name(local: str) -> None:
+    """Fail early on a name the file system cannot hold, so a staged copy is
+    never left behind that could not be committed."""
+    folder = os.path.dirname(local)
+    os.makedirs(folder, exist_ok=True)
+    try:
+        limit = os.pathconf(folder, "PC_NAME_MAX")
+    except (OSError, ValueError):
+        return
+    if len(os.fsencode(os.path.basename(local))) > limit:
+        raise OSError(errno.ENAMETOOLONG, os.strerror(errno.ENAMETOOLONG))
+
+
 def _write_atomic(final_local: str, data: bytes) -> None:
     folder = os.path.dirname(final_local)
     os.makedirs(folder, exist_ok=True)
@@ -77,6 +91,7 @@ def _writer(mounts: Mounts, immediate: bool):
                     dest = local if immediate else _stage_name(local, ids[i])
                     if os.path.isdir(local):
                         raise IsADirectoryError(f"a folder stands at {target}")
+                    _check_name(local)
                     _write_atomic(dest, data)
                     written.append(True)
                     errors.append(None)
