@@ -1,0 +1,135 @@
+"""The checkpointed ingest on scratch folders: reruns, arrivals, late files,
+restarts, rate limits, settings changes and versions."""
+
+import os
+import time
+
+import pytest
+from pyspark.sql import functions as F
+
+from quire.operators import _pdf
+from quire.sources.storage import Mounts
+from quire.streaming import ingest as ing
+from tests import pdfs
+
+LAND = "file:/mnt/landing"
+
+
+def put(root, rel, data, mtime):
+    path = os.path.join(root, rel)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as fh:
+        fh.write(data)
+    os.utime(path, (mtime, mtime))
+
+
+def make_job(workdir, **kw):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing, exist_ok=True)
+    mounts = dict(kw.pop("mounts", {}))
+    mounts[LAND] = landing
+    job = ing.IngestJob(table="inv_" + os.path.basename(workdir).replace("-", "_"),
+                        table_path=os.path.join(workdir, "table"),
+                        checkpoint=os.path.join(workdir, "ck"), source=LAND,
+                        mounts=Mounts(mounts), **kw)
+    return job, landing
+
+
+def result(spark, job):
+    return {r.path: r for r in ing.read_result(spark, job).collect()}
+
+
+def test_rerun_arrivals_late_files_and_restart(spark, workdir):
+    job, landing = make_job(workdir)
+    now = time.time()
+    # made-up files; one name holds glob characters
+    put(landing, "a/one.pdf", pdfs.flat(1), now)
+    put(landing, "a/x[1].pdf", pdfs.flat(2), now)
+    put(landing, "b/note.txt", b"made up", now)
+    q = ing.run_once(spark, job)
+    assert q is not None and not q.isActive
+    first = result(spark, job)
+    assert set(first) == {f"{LAND}/a/one.pdf", f"{LAND}/a/x[1].pdf", f"{LAND}/b/note.txt"}
+    assert first[f"{LAND}/a/x[1].pdf"].total_pages == 2
+    ing.run_once(spark, job)
+    assert ing.read_result(spark, job).count() == 3
+    # a late file dated years back, and an in-place overwrite that is not re-read
+    put(landing, "c/old.pdf", pdfs.flat(4), now - 5 * 365 * 86400)
+    put(landing, "a/one.pdf", pdfs.flat(9), now + 10)
+    ing.run_once(spark.newSession(), job)
+    res = result(spark, job)
+    assert len(res) == 4 and res[f"{LAND}/c/old.pdf"].total_pages == 4
+    assert res[f"{LAND}/a/one.pdf"].total_pages == 1
+    assert ing.read_result(spark, job).groupBy("path").count().where("count > 1").count() == 0
+
+
+def test_rate_limit_gives_same_table(spark, workdir):
+    job, landing = make_job(workdir, max_files_per_trigger=2)
+    now = time.time()
+    for i in range(7):
+        put(landing, f"d/f{i}.pdf", pdfs.flat(i + 1), now + i)
+    q = ing.run_once(spark, job)
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) >= 4
+    assert all(p["numInputRows"] <= 2 for p in batches)
+    res = result(spark, job)
+    assert sorted(r.total_pages for r in res.values()) == list(range(1, 8))
+    report = ing.progress_report(spark, q).collect()
+    assert sum(r.files_taken for r in report) == 7
+
+
+def test_trim_mode_writes_copies_and_versions(spark, workdir):
+    dest = os.path.join(workdir, "dest")
+    job, landing = make_job(workdir, mounts={"file:/mnt/trimmed": dest})
+    now = time.time()
+    put(landing, "p/long.pdf", pdfs.nested(14), now)
+    put(landing, "q/short.pdf", pdfs.flat(2), now)
+    ing.run_once(spark, job)
+    v1 = ing.read_result(spark, job).count()
+    trim = ing.IngestJob(**{**job.__dict__, "mode": "profile_and_trim", "dest": "file:/mnt/trimmed"})
+    with pytest.raises(ing.SettingsMismatch):
+        ing.start_ingest(spark, trim)
+    v2 = ing.IngestJob(**{**trim.__dict__, "version": 2})
+    ing.run_once(spark, v2)
+    res = result(spark, v2)
+    assert res[f"{LAND}/p/long.pdf"].trimmed_path == "file:/mnt/trimmed/p/long.pdf"
+    assert res[f"{LAND}/p/long.pdf"].pages_after_trim == 10
+    with open(os.path.join(dest, "p", "long.pdf"), "rb") as fh:
+        assert _pdf.count_pages(fh.read()) == 10
+    assert ing.read_result(spark, job).count() == v1
+    assert os.path.exists(os.path.join(job.versioned_checkpoint, ing.SETTINGS_FILE))
+
+
+def test_arguments_checked_before_any_job(spark, workdir):
+    job, _ = make_job(workdir)
+    for change in ({"mode": "Profile"}, {"table": " "}, {"mode": "profile_and_trim"},
+                   {"mode": "profile_and_trim", "dest": f"{LAND}/inside"}, {"max_pages": 0},
+                   {"max_files_per_trigger": 5, "max_bytes_per_trigger": 100}):
+        with pytest.raises(ValueError):
+            ing.start_ingest(spark, ing.IngestJob(**{**job.__dict__, **change}))
+    assert not os.path.exists(job.versioned_table_path)
+
+
+def test_periodic_trigger_takes_later_arrivals(spark, workdir):
+    job, landing = make_job(workdir)
+    now = time.time()
+    put(landing, "w1/a.pdf", pdfs.flat(3), now)
+    q = ing.start_ingest(spark, job, processing_time="1 second")
+    try:
+        q.processAllAvailable()
+        put(landing, "w2/b.pdf", pdfs.flat(5), now + 1)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    res = result(spark, job)
+    assert {r.total_pages for r in res.values()} == {3, 5}
+
+
+def test_new_checkpoint_on_filled_table_is_refused(spark, workdir):
+    job, landing = make_job(workdir)
+    put(landing, "x/a.pdf", pdfs.flat(1), time.time())
+    ing.run_once(spark, job)
+    moved = ing.IngestJob(**{**job.__dict__, "checkpoint": os.path.join(workdir, "other_ck")})
+    with pytest.raises(ing.SettingsMismatch):
+        ing.start_ingest(spark, moved)
+    assert F is not None
