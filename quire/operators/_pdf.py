@@ -154,78 +154,79 @@ def _parse_literal(buf: bytes, pos: int):
     raise PdfError("unterminated string")
 
 
+_REG = rb"[^\x00\t\n\x0c\r ()<>\[\]{}/%]"
+_TOKEN = re.compile(
+    rb"(?:[\x00\t\n\x0c\r ]+|%[^\r\n]*)*(?:"
+    rb"(?P<ref>\d+[\x00\t\n\x0c\r ]+\d+[\x00\t\n\x0c\r ]+R(?!" + _REG + rb"))"
+    rb"|(?P<num>[+-]?(?:\d+\.?\d*|\.\d+))"
+    rb"|(?P<name>/" + _REG + rb"*)"
+    rb"|(?P<dopen><<)|(?P<dclose>>>)|(?P<aopen>\[)|(?P<aclose>\])"
+    rb"|(?P<lit>\()|(?P<hex><[^>]*>)"
+    rb"|(?P<kw>" + _REG + rb"+))")
+_KEYWORDS = {b"true": True, b"false": False, b"null": None}
+
+
 def parse_object(buf: bytes, pos: int, depth: int = 0):
-    """Parse one direct object at ``pos``; returns (object, next position)."""
-    if depth > MAX_DEPTH:
-        raise PdfError("objects nested too deeply")
-    pos = _skip_ws(buf, pos)
-    if pos >= len(buf):
-        raise PdfError("unexpected end of data")
-    c = buf[pos]
-    if c == 0x2F:  # /
-        m = _name_re.match(buf, pos)
-        raw = m.group(0)[1:]
-        if b"#" in raw:
-            raw = _hex_name_re.sub(lambda h: bytes([int(h.group(1), 16)]), raw)
-        return Name(raw.decode("latin-1")), m.end()
-    if c == 0x3C:  # <
-        if buf[pos + 1:pos + 2] == b"<":
-            d = {}
-            pos += 2
-            while True:
-                pos = _skip_ws(buf, pos)
-                if buf[pos:pos + 2] == b">>":
-                    return d, pos + 2
-                if pos >= len(buf):
-                    raise PdfError("unterminated dictionary")
-                key, pos = parse_object(buf, pos, depth + 1)
-                if not isinstance(key, Name):
-                    raise PdfError("dictionary key is not a name")
-                val, pos = parse_object(buf, pos, depth + 1)
-                d[key] = val
-        end = buf.find(b">", pos)
-        if end < 0:
-            raise PdfError("unterminated hex string")
-        digits = re.sub(rb"[^0-9A-Fa-f]", b"", buf[pos + 1:end])
-        if len(digits) % 2:
-            digits += b"0"
-        return String(bytes.fromhex(digits.decode("ascii"))), end + 1
-    if c == 0x5B:  # [
-        arr = []
-        pos += 1
-        while True:
-            pos = _skip_ws(buf, pos)
-            if pos >= len(buf):
-                raise PdfError("unterminated array")
-            if buf[pos] == 0x5D:
-                return arr, pos + 1
-            val, pos = parse_object(buf, pos, depth + 1)
-            arr.append(val)
-    if c == 0x28:  # (
-        return _parse_literal(buf, pos + 1)
-    m = _num_re.match(buf, pos)
-    if m:
-        tok = m.group(0)
-        if b"." in tok:
-            return Real(tok), m.end()
-        val = int(tok)
-        # an indirect reference: "num gen R"
-        if tok[0] not in b"+-":
-            r = _ref_re.match(buf, m.end())
-            if r:
-                return Ref(val, int(r.group(1))), r.end()
-        return val, m.end()
-    m = _kw_re.match(buf, pos)
-    if not m:
-        raise PdfError("unexpected delimiter")
-    kw = m.group(0)
-    if kw == b"true":
-        return True, m.end()
-    if kw == b"false":
-        return False, m.end()
-    if kw == b"null":
-        return None, m.end()
-    return _Keyword(kw.decode("latin-1")), m.end()
+    """Parse one direct object at ``pos``; returns (object, next position).
+
+    One regular expression yields each token; arrays and dictionaries are
+    built on an explicit stack, so nesting costs no Python recursion.
+    """
+    stack: list = []  # entries: [list] for arrays, [dict, pending key] for dictionaries
+    match = _TOKEN.match
+    n = len(buf)
+    while True:
+        m = match(buf, pos)
+        if m is None:
+            raise PdfError("unexpected end of data" if pos >= n else "unexpected delimiter")
+        kind = m.lastgroup
+        pos = m.end()
+        if kind == "num":
+            tok = m.group(kind)
+            value = Real(tok) if b"." in tok else int(tok)
+        elif kind == "ref":
+            a, b, _ = m.group(kind).split(None, 2)
+            value = Ref(int(a), int(b))
+        elif kind == "name":
+            raw = m.group(kind)[1:]
+            if b"#" in raw:
+                raw = _hex_name_re.sub(lambda h: bytes([int(h.group(1), 16)]), raw)
+            value = Name(raw.decode("latin-1"))
+        elif kind == "dopen" or kind == "aopen":
+            if len(stack) >= MAX_DEPTH:
+                raise PdfError("objects nested too deeply")
+            stack.append([{}, None] if kind == "dopen" else [[]])
+            continue
+        elif kind == "dclose":
+            if not stack or len(stack[-1]) != 2 or stack[-1][1] is not None:
+                raise PdfError("unbalanced dictionary")
+            value = stack.pop()[0]
+        elif kind == "aclose":
+            if not stack or len(stack[-1]) != 1:
+                raise PdfError("unbalanced array")
+            value = stack.pop()[0]
+        elif kind == "lit":
+            value, pos = _parse_literal(buf, pos)
+        elif kind == "hex":
+            digits = re.sub(rb"[^0-9A-Fa-f]", b"", m.group(kind)[1:-1])
+            if len(digits) % 2:
+                digits += b"0"
+            value = String(bytes.fromhex(digits.decode("ascii")))
+        else:
+            kw = m.group(kind)
+            value = _KEYWORDS[kw] if kw in _KEYWORDS else _Keyword(kw.decode("latin-1"))
+        if not stack:
+            return value, pos
+        top = stack[-1]
+        if len(top) == 1:
+            top[0].append(value)
+        elif top[1] is None:
+            if not isinstance(value, Name):
+                raise PdfError("dictionary key is not a name")
+            top[1] = value
+        else:
+            top[0][top[1]] = value
+            top[1] = None
 
 
 # --------------------------------------------------------------------------

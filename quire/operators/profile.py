@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from quire.functions.paths import file_id, flat_trimmed_path, is_pdf, trimmed_path
 from quire.operators.pdf_udfs import page_count, trim_pages
 from quire.schemas import MODES, NOT_PDF_ERROR, RESULT_COLUMNS, TOO_LARGE_PREFIX
+from quire.operators.spread import spread_small_input
 from quire.session import checkpoint_root
 from quire.sinks.copies import commit_copies, stage_copies
 from quire.sources.storage import Mounts
 
 
 def _prepared(listing: DataFrame, size_limit: int | None, keep: tuple = ()) -> DataFrame:
+    listing = spread_small_input(listing)
     pdf = is_pdf(F.col("path"))
     if size_limit is None:
         too_big = F.lit(False)

@@ -25,6 +25,7 @@ from quire.functions.paths import (
 )
 from quire.operators import profile as prof
 from quire.operators.pdf_udfs import page_count, trim_pages
+from quire.operators.spread import spread_small_input
 from quire.operators.settings import settings_mismatch, validate_settings
 from quire.plans import inventory as inv
 from quire.plans import reports
@@ -76,7 +77,7 @@ def file_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page count (or unreadable error) of every file named ``.pdf``."""
-    f = _files(spark, tables_dir).where(is_pdf(F.col("path")))
+    f = spread_small_input(_files(spark, tables_dir)).where(is_pdf(F.col("path")))
     return (f.select("path", "modificationTime", page_count(F.col("content")).alias("_p"))
             .select("path", "modificationTime", "_p.total_pages", "_p.error"))
 
@@ -84,7 +85,7 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trimmed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each readable PDF, a new PDF of its first pages, and the copy's
     page count read back from the copy's own bytes."""
-    f = _files(spark, tables_dir).where(is_pdf(F.col("path")))
+    f = spread_small_input(_files(spark, tables_dir)).where(is_pdf(F.col("path")))
     t = (f.select("path", "modificationTime", trim_pages(F.col("content"), PAGE_LIMIT).alias("_t"))
          .where(F.col("_t.copy").isNotNull())
          .select("path", "modificationTime", F.col("_t.total_pages").alias("total_pages"),

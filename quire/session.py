@@ -67,3 +67,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique location under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def recommended_conf(cores: int) -> dict:
+    """Session settings suited to profiling many small files.
+
+    * pack many small files into one scan task instead of one task each;
+    * cap the bytes of one Arrow batch, so a batch of large PDFs cannot
+      exhaust a Python worker;
+    * list the many file paths of a stream's micro-batch with a bounded
+      number of listing tasks.
+
+    For streams that will take hundreds of millions of files, also choose
+    ``RocksDBStateStoreProvider`` as state store before the first run, so the
+    one-key-per-path de-duplication state lives on local disk rather than
+    the executor heap (the provider cannot be changed for an existing
+    checkpoint).
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.files.openCostInBytes": str(64 << 10),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(1, int(cores))),
+    }

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quire.functions.paths import file_id, is_pdf, normalize_path
 from quire.operators.joins import checked_broadcast, skew_safe_lookup
 from quire.operators.pdf_udfs import page_count
+from quire.operators.spread import spread_small_input
 from quire.schemas import NOT_FOUND_PREFIX, NOT_PDF_ERROR, TOO_LARGE_PREFIX
 from quire.session import checkpoint_root
 
@@ -51,7 +52,7 @@ def profile_distinct_paths(paths: DataFrame, files: DataFrame, path_col: str = "
               .groupBy("_key").agg(F.max("modificationTime").alias("modificationTime"))
               .checkpoint(eager=True))
     chosen = checked_broadcast(newest)
-    with_bytes = (files.withColumn("_key", normalize_path("path"))
+    with_bytes = (spread_small_input(files).withColumn("_key", normalize_path("path"))
                   .join(chosen, ["_key", "modificationTime"], "inner"))
     too_big = (F.col("length") > F.lit(int(size_limit))) if size_limit is not None else F.lit(False)
     parsed = with_bytes.select(

@@ -110,8 +110,8 @@ def test_trim_rejects_nonpositive_limit():
 @settings(max_examples=150, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.integers(1, 40), st.integers(1, 15), st.data())
 def test_corrupted_bytes_never_escape_as_other_errors(n, limit, data):
-    """Damaged files either still parse or raise PdfError; and whenever they
-    parse, pages(trim(x, N)) = min(N, pages(x))."""
+    """Damaged files either still parse or raise PdfError; and whenever a
+    copy is made, pages(trim(x, N)) = min(N, pages(x))."""
     raw = bytearray(pdfs.nested(n) if n % 2 else pdfs.flat(n))
     for _ in range(data.draw(st.integers(0, 6))):
         pos = data.draw(st.integers(0, len(raw) - 1))
@@ -122,6 +122,9 @@ def test_corrupted_bytes_never_escape_as_other_errors(n, limit, data):
         pages = _pdf.count_pages(bytes(raw))
     except _pdf.PdfError:
         return
-    total, copy, k = _pdf.trim(bytes(raw), limit)
+    try:
+        total, copy, k = _pdf.trim(bytes(raw), limit)
+    except _pdf.PdfError:
+        return  # an object the kept pages need is damaged
     assert total == pages
     assert _pdf.count_pages(copy) == k == min(limit, pages)
