@@ -170,3 +170,9 @@ SELECT setting_id,
            PARTITION BY tname, version ORDER BY setting_id) AS accepted
 FROM k
 """
+
+CONTENT_DUPLICATES = """
+SELECT sha256(content) AS content_sha256, count(*) AS n_rows, count(DISTINCT path) AS n_paths,
+       max(length) AS length, min(path) AS first_path
+FROM pdf_files GROUP BY 1 HAVING count(DISTINCT path) >= 2
+"""

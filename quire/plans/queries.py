@@ -224,6 +224,11 @@ def misnamed_pdfs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.misnamed_pdfs(_files(spark, tables_dir))
 
 
+def content_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-identical files landed under several paths."""
+    return reports.content_duplicates(_files(spark, tables_dir))
+
+
 def flat_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base names whose copies would collide in the flat layout."""
     return reports.flat_name_collisions(file_listing(_files(spark, tables_dir)))

@@ -181,3 +181,21 @@ def flat_name_collisions(listing: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_paths"),
                  F.array_sort(F.collect_list("path")).alias("paths"))
             .where(F.col("n_paths") >= 2))
+
+
+def content_duplicates(files: DataFrame) -> DataFrame:
+    """Byte-identical files landed under two or more paths.
+
+    One row per SHA-256 of the bytes shared by several distinct paths: how
+    many listing rows and distinct paths carry it, their size, and the first
+    path in code-point order.  Such files need one parse and one copy only.
+    The distinct count runs as a two-level aggregation, so one content
+    shared by a third of all rows never lands on a single task.
+    """
+    digest = F.sha2(F.col("content"), 256)
+    return (files.groupBy(digest.alias("content_sha256"))
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.countDistinct("path").alias("n_paths"),
+                 F.max("length").alias("length"),
+                 F.min("path").alias("first_path"))
+            .where(F.col("n_paths") >= 2))
