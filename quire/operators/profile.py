@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.paths import file_id, flat_trimmed_path, is_pdf, trimmed_path
+from quire.operators.joins import checked_broadcast
 from quire.operators.pdf_udfs import page_count, trim_pages
 from quire.schemas import MODES, NOT_PDF_ERROR, RESULT_COLUMNS, TOO_LARGE_PREFIX
 from quire.operators.spread import spread_small_input
@@ -226,16 +227,22 @@ def check_copies(result: DataFrame, files_under_dest: DataFrame) -> DataFrame:
     at that path (NULL if absent or unreadable) and whether they agree.
 
     ``files_under_dest`` is a listing of the destination (with bytes), e.g.
-    :func:`quire.sources.files.scan_files` over it.
+    :func:`quire.sources.files.scan_files` over it.  Copy bytes are never
+    shuffled: when the claimed paths are few enough to broadcast, only those
+    files are read and parsed; otherwise every file under the destination is
+    parsed where it is read and only the narrow counts are joined.
     """
     expected = (result.where(F.col("trimmed"))
                 .groupBy("trimmed_path")
                 .agg(F.max_by("pages_after_trim", F.struct("modificationTime", "id"))
                      .alias("expected_pages")))
-    found = (files_under_dest.join(expected.select(F.col("trimmed_path").alias("path")),
-                                   "path", "left_semi")
-             .select(F.col("path").alias("trimmed_path"),
-                     page_count(F.col("content")).alias("_p"))
+    claimed = expected.select(F.col("trimmed_path").alias("path"))
+    small = checked_broadcast(claimed)
+    files = files_under_dest
+    if small is not claimed:
+        files = files.join(small, "path", "left_semi")
+    found = (spread_small_input(files)
+             .select(F.col("path").alias("trimmed_path"), page_count(F.col("content")).alias("_p"))
              .select("trimmed_path", F.col("_p.total_pages").alias("copy_pages")))
     out = expected.join(found, "trimmed_path", "left")
     return out.select("trimmed_path", F.col("expected_pages").cast("int"),

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.operators.joins import skew_safe_lookup
 from quire.sources.storage import Mounts
 
 WRITE_STATUS_FIELDS = [
@@ -155,7 +156,8 @@ def commit_copies(staged: DataFrame, mounts: Mounts | None = None) -> int:
     ``staged`` is the (checkpointed) output of :func:`stage_copies`.  Only
     narrow rows are shuffled: distinct (target, version) pairs, reduced per
     target with partial aggregation, so a target listed millions of times
-    collapses map-side before the exchange.  Returns the number of targets.
+    collapses map-side before the exchange; the winner is attached to each
+    version with a skew-safe lookup.  Returns the number of targets.
     """
     mounts = mounts or Mounts()
     versions = (staged.where(F.col("written"))
@@ -163,6 +165,6 @@ def commit_copies(staged: DataFrame, mounts: Mounts | None = None) -> int:
                 .distinct())
     winners = (versions.groupBy("target")
                .agg(F.max_by("id", F.struct("modificationTime", "id")).alias("winner_id")))
-    plan = versions.join(winners, "target").select("target", "id", "winner_id")
+    plan = skew_safe_lookup(versions, winners, "target", "inner").select("target", "id", "winner_id")
     out = plan.mapInArrow(_committer(mounts), "target string, committed boolean")
     return out.where(F.col("committed")).select("target").distinct().count()

@@ -39,38 +39,40 @@ def file_matches(paths: DataFrame, files: DataFrame, path_col: str = "path") ->
 
 def profile_distinct_paths(paths: DataFrame, files: DataFrame, path_col: str = "path",
                            size_limit: int | None = None) -> DataFrame:
-    """One row per distinct path key that ends in ``.pdf`` and names a file:
-    ``_key``, ``modificationTime``, ``length``, ``total_pages``, ``parse_error``.
+    """One row per distinct path key that names a listed file: ``_key``,
+    ``modificationTime`` (of the newest version) and, for names ending in
+    ``.pdf``, ``length``, ``total_pages`` and ``parse_error``.
 
+    Only the newest version of each PDF named is read and parsed, once.
     Checkpointed, so the parse runs once however often the result is used.
     """
     checkpoint_root(paths.sparkSession)
-    wanted = (paths.where(F.col(path_col).isNotNull() & is_pdf(F.col(path_col)))
+    wanted = (paths.where(F.col(path_col).isNotNull())
               .select(normalize_path(path_col).alias("_key")).distinct())
     listed = files.select(normalize_path("path").alias("_key"), "modificationTime")
     newest = (listed.join(wanted, "_key", "left_semi")
               .groupBy("_key").agg(F.max("modificationTime").alias("modificationTime"))
               .checkpoint(eager=True))
-    chosen = checked_broadcast(newest)
+    chosen = checked_broadcast(newest.where(is_pdf(F.col("_key"))))
     with_bytes = (spread_small_input(files).withColumn("_key", normalize_path("path"))
+                  .where(is_pdf(F.col("_key")))
                   .join(chosen, ["_key", "modificationTime"], "inner"))
     too_big = (F.col("length") > F.lit(int(size_limit))) if size_limit is not None else F.lit(False)
     parsed = with_bytes.select(
-        "_key", "modificationTime", "length", too_big.alias("_too_big"),
+        "_key", "length", too_big.alias("_too_big"),
         page_count(F.when(~too_big, F.col("content"))).alias("_p"))
-    per_key = (parsed.select(
-        "_key", "modificationTime", F.col("length").cast("bigint").alias("length"),
+    per_pdf = (parsed.select(
+        "_key", F.col("length").cast("bigint").alias("length"),
         F.col("_p.total_pages").alias("total_pages"),
         F.when(F.col("_too_big"),
                F.lit(f"{TOO_LARGE_PREFIX}: over the limit of {size_limit} bytes"))
         .otherwise(F.col("_p.error")).alias("parse_error"))
         # repeated listings of one version parse alike; keep one row per key
-        .groupBy("_key").agg(F.max_by(F.struct("modificationTime", "length", "total_pages",
-                                               "parse_error"),
+        .groupBy("_key").agg(F.max_by(F.struct("length", "total_pages", "parse_error"),
                                       F.struct(F.col("total_pages").isNotNull(), "length"))
                              .alias("_r"))
         .select("_key", "_r.*"))
-    return per_key.checkpoint(eager=True)
+    return newest.join(per_pdf, "_key", "left").checkpoint(eager=True)
 
 
 def profile_path_table(requests: DataFrame, files: DataFrame, path_col: str = "path",
@@ -80,13 +82,15 @@ def profile_path_table(requests: DataFrame, files: DataFrame, path_col: str = "p
     Keeps the columns of ``requests`` other than the path and adds the nine
     result columns.  Outcomes: NULL or non-``.pdf`` path, ``Path is not a PDF
     file.``; no file behind it, ``PDF not found: <path without file:>``;
-    then the parse as in :func:`quire.operators.profile.profile`.
+    then the parse as in :func:`quire.operators.profile.profile`.  The
+    modification time (and so the id) is the named file's whenever a file
+    stands behind the path, whatever its name.
     """
     per_key = profile_distinct_paths(requests, files, path_col, size_limit)
     req = requests.withColumn("_key", normalize_path(path_col))
     joined = skew_safe_lookup(req, per_key, "_key", "left")
     pdf = F.col(path_col).isNotNull() & is_pdf(F.col(path_col))
-    found = F.col("length").isNotNull()
+    found = F.col("modificationTime").isNotNull()
     error = (F.when(~pdf, F.lit(NOT_PDF_ERROR))
              .when(~found, F.concat(F.lit(NOT_FOUND_PREFIX), F.col("_key")))
              .otherwise(F.col("parse_error")))
@@ -94,7 +98,7 @@ def profile_path_table(requests: DataFrame, files: DataFrame, path_col: str = "p
     return joined.select(
         *others,
         file_id("modificationTime", path_col).alias("id"),
-        F.when(pdf, F.col("modificationTime")).alias("modificationTime"),
+        "modificationTime",
         F.col(path_col).alias("path"),
         F.when(pdf & found, F.col("length")).alias("size_bytes"),
         F.when(pdf & found, F.col("total_pages")).alias("total_pages"),

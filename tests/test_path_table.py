@@ -3,6 +3,8 @@ Python evaluation of the same rules."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from quire.operators import _pdf
 from quire.operators.joins import skew_safe_lookup
 from quire.schemas import LISTING_SCHEMA
@@ -35,29 +37,34 @@ def requests(spark):
 
 
 def brute(rows, path):
+    """(size, pages, error, modification time) by the rules, in plain Python."""
     def norm(p):
         return p[5:] if p.startswith("file:") else p
+    hits = [r for r in rows if path is not None and norm(r[0]) == norm(path)]
+    mtime = max(r[1] for r in hits) if hits else None
     if path is None or not path.lower().endswith(".pdf"):
-        return None, None, "Path is not a PDF file."
-    hits = [r for r in rows if norm(r[0]) == norm(path)]
+        return None, None, "Path is not a PDF file.", mtime
     if not hits:
-        return None, None, "PDF not found: " + norm(path)
+        return None, None, "PDF not found: " + norm(path), None
     p, t, c = max(hits, key=lambda r: r[1])
     try:
-        return len(c), _pdf.count_pages(c), None
+        return len(c), _pdf.count_pages(c), None, mtime
     except _pdf.PdfError:
-        return len(c), None, "Unreadable PDF"
+        return len(c), None, "Unreadable PDF", mtime
 
 
 def test_profile_path_table_matches_brute_force(spark):
     files, rows = files_df(spark)
     req = requests(spark)
-    got = {r.request_id: r for r in profile_path_table(req, files).collect()}
+    out = profile_path_table(req, files).withColumn("_us", F.unix_micros("modificationTime"))
+    got = {r.request_id: r for r in out.collect()}
     assert len(got) == req.count()
     for r in req.collect():
-        size, pages, err = brute(rows, r.path)
+        size, pages, err, mtime = brute(rows, r.path)
         row = got[r.request_id]
         assert row.path == r.path
+        want_us = None if mtime is None else int(mtime.timestamp()) * 1_000_000 + mtime.microsecond
+        assert row._us == want_us, r.path
         assert (row.size_bytes, row.total_pages) == (size, pages), r.path
         assert (row.error or "").split(":")[0] == (err or "").split(":")[0], r.path
         if err and err.startswith("PDF not found"):
