@@ -27,7 +27,7 @@ from quire.operators.joins import checked_broadcast
 from quire.operators.pdf_udfs import page_count, trim_pages
 from quire.schemas import MODES, NOT_PDF_ERROR, RESULT_COLUMNS, TOO_LARGE_PREFIX
 from quire.operators.spread import spread_small_input
-from quire.session import checkpoint_root
+from quire.session import materialize
 from quire.sinks.copies import commit_copies, stage_copies
 from quire.sources.storage import Mounts
 
@@ -144,8 +144,7 @@ def write_copies(rows: DataFrame, mounts: Mounts | None = None) -> DataFrame:
     the shared checkpoint folder (so a lost executor never repeats a parse
     or a write), then commits the newest version per target.
     """
-    checkpoint_root(rows.sparkSession)
-    staged = stage_copies(rows, mounts, immediate=False).checkpoint(eager=True)
+    staged = materialize(stage_copies(rows, mounts, immediate=False), "copy-status")
     commit_copies(staged, mounts)
     return staged
 

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -90,3 +90,18 @@ def recommended_conf(cores: int) -> dict:
         "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(1, int(cores))),
     }
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared checkpoint
+    folder and return that table.
+
+    Cuts the lineage like a reliable checkpoint, but runs the plan exactly
+    once (a reliable ``checkpoint()`` of an unpersisted plan computes it a
+    second time to write it), which matters when the plan parses PDFs or
+    writes files.  A lost executor afterwards costs a re-read, never a
+    re-parse.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -21,7 +21,7 @@ from quire.operators.joins import checked_broadcast, skew_safe_lookup
 from quire.operators.pdf_udfs import page_count
 from quire.operators.spread import spread_small_input
 from quire.schemas import NOT_FOUND_PREFIX, NOT_PDF_ERROR, TOO_LARGE_PREFIX
-from quire.session import checkpoint_root
+from quire.session import checkpoint_root, materialize
 
 
 def file_matches(paths: DataFrame, files: DataFrame, path_col: str = "path") -> DataFrame:
@@ -51,8 +51,8 @@ def profile_distinct_paths(paths: DataFrame, files: DataFrame, path_col: str = "
               .select(normalize_path(path_col).alias("_key")).distinct())
     listed = files.select(normalize_path("path").alias("_key"), "modificationTime")
     newest = (listed.join(wanted, "_key", "left_semi")
-              .groupBy("_key").agg(F.max("modificationTime").alias("modificationTime"))
-              .checkpoint(eager=True))
+              .groupBy("_key").agg(F.max("modificationTime").alias("modificationTime")))
+    newest = materialize(newest, "newest-versions")
     chosen = checked_broadcast(newest.where(is_pdf(F.col("_key"))))
     with_bytes = (spread_small_input(files).withColumn("_key", normalize_path("path"))
                   .where(is_pdf(F.col("_key")))
@@ -72,7 +72,7 @@ def profile_distinct_paths(paths: DataFrame, files: DataFrame, path_col: str = "
                                       F.struct(F.col("total_pages").isNotNull(), "length"))
                              .alias("_r"))
         .select("_key", "_r.*"))
-    return newest.join(per_pdf, "_key", "left").checkpoint(eager=True)
+    return materialize(newest.join(per_pdf, "_key", "left"), "path-profiles")
 
 
 def profile_path_table(requests: DataFrame, files: DataFrame, path_col: str = "path",
