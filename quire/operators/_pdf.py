@@ -157,7 +157,7 @@ def _parse_literal(buf: bytes, pos: int):
 _REG = rb"[^\x00\t\n\x0c\r ()<>\[\]{}/%]"
 _TOKEN = re.compile(
     rb"(?:[\x00\t\n\x0c\r ]+|%[^\r\n]*)*(?:"
-    rb"(?P<ref>\d+[\x00\t\n\x0c\r ]+\d+[\x00\t\n\x0c\r ]+R(?!" + _REG + rb"))"
+    rb"(?P<ref>(?P<rnum>\d+)[\x00\t\n\x0c\r ]+(?P<rgen>\d+)[\x00\t\n\x0c\r ]+R(?!" + _REG + rb"))"
     rb"|(?P<num>[+-]?(?:\d+\.?\d*|\.\d+))"
     rb"|(?P<name>/" + _REG + rb"*)"
     rb"|(?P<dopen><<)|(?P<dclose>>>)|(?P<aopen>\[)|(?P<aclose>\])"
@@ -185,8 +185,7 @@ def parse_object(buf: bytes, pos: int, depth: int = 0):
             tok = m.group(kind)
             value = Real(tok) if b"." in tok else int(tok)
         elif kind == "ref":
-            a, b, _ = m.group(kind).split(None, 2)
-            value = Ref(int(a), int(b))
+            value = Ref(int(m.group("rnum")), int(m.group("rgen")))
         elif kind == "name":
             raw = m.group(kind)[1:]
             if b"#" in raw:
