@@ -164,6 +164,9 @@ _TOKEN = re.compile(
     rb"|(?P<lit>\()|(?P<hex><[^>]*>)"
     rb"|(?P<kw>" + _REG + rb"+))")
 _KEYWORDS = {b"true": True, b"false": False, b"null": None}
+# A dictionary whose first key says it is a page leaf.
+_LEAF_RE = re.compile(rb"[\x00\t\n\x0c\r ]*<<[\x00\t\n\x0c\r ]*/Type[\x00\t\n\x0c\r ]*/Page"
+                      rb"(?=[\x00\t\n\x0c\r /<>\[\]()%])")
 
 
 def parse_object(buf: bytes, pos: int, depth: int = 0):
@@ -628,7 +631,7 @@ class Document:
                 return cand
         raise PdfError("cross-reference entry points nowhere")
 
-    def _from_objstm(self, stm_num: int, index: int, num: int):
+    def _load_objstm(self, stm_num: int):
         if stm_num not in self._objstm:
             stm = self.get(stm_num)
             if not isinstance(stm, Stream) or stm.dict.get("Type") != "ObjStm":
@@ -647,7 +650,10 @@ class Document:
                     raise PdfError("bad object stream header")
                 nums.append((a, b))
             self._objstm[stm_num] = (data, first, nums)
-        data, first, nums = self._objstm[stm_num]
+        return self._objstm[stm_num]
+
+    def _objstm_offset(self, stm_num: int, index: int, num: int):
+        data, first, nums = self._load_objstm(stm_num)
         if not 0 <= index < len(nums):
             raise PdfError("object stream index out of range")
         onum, off = nums[index]
@@ -659,9 +665,29 @@ class Document:
                     break
             else:
                 raise PdfError("object not in its object stream")
-        obj, _ = parse_object(data, first + off)
+        return data, first + off
+
+    def _from_objstm(self, stm_num: int, index: int, num: int):
+        data, pos = self._objstm_offset(stm_num, index, num)
+        obj, _ = parse_object(data, pos)
         return obj
 
+    def is_plain_leaf(self, num: int) -> bool:
+        """True when object ``num`` is a dictionary whose first key is
+        ``/Type /Page``: a page leaf, known without parsing the rest."""
+        if num in self._cache:
+            obj = self._cache[num]
+            return isinstance(obj, dict) and obj.get("Type") == "Page"
+        entry = self.xref.get(num)
+        if entry is None or entry[0] == 0:
+            return False
+        if entry[0] == 1:
+            pos = self._locate_obj(entry[1])
+            m = _obj_hdr_re.match(self.buf, pos)
+            return int(m.group(1)) == num and _LEAF_RE.match(self.buf, m.end()) is not None
+        data, pos = self._objstm_offset(entry[1], entry[2], num)
+        return _LEAF_RE.match(data, pos) is not None
+
     def resolve(self, obj, depth: int = 0):
         while isinstance(obj, Ref):
             depth += 1
@@ -677,8 +703,15 @@ class Document:
             raise PdfError("document catalog missing")
         return cat
 
-    def pages(self, limit: int | None = None):
-        """Leaf pages in order as (object number or None, dict, inherited attrs)."""
+    def walk_pages(self, dicts_for: int | None = None):
+        """Walk the page tree of the newest revision.
+
+        Returns (leaves, nodes): leaves in order as (object number or None,
+        dict, inherited attributes), and the object numbers of every tree
+        node reached.  Only the first ``dicts_for`` leaves (all when None)
+        are parsed; later leaves that are plainly pages are counted without
+        parsing and come back as (number, None, None).
+        """
         root_ref = self.catalog().get("Pages")
         root = self.resolve(root_ref)
         if not isinstance(root, dict):
@@ -687,16 +720,19 @@ class Document:
         on_path: set[int] = set()
         seen: set[int] = set()
 
-        def walk(ref, node, inherited, depth):
-            if depth > MAX_DEPTH:
-                raise PdfError("page tree too deep")
-            key = ref.num if isinstance(ref, Ref) else None
+        def visit(key):
             if key is not None:
                 if key in on_path:
                     raise PdfError("cyclic page tree")
                 if key in seen:
                     raise PdfError("page tree node reached twice")
                 seen.add(key)
+
+        def walk(ref, node, inherited, depth):
+            if depth > MAX_DEPTH:
+                raise PdfError("page tree too deep")
+            key = ref.num if isinstance(ref, Ref) else None
+            visit(key)
             kids = self.resolve(node.get("Kids"))
             typ = node.get("Type")
             if typ == "Pages" or (typ != "Page" and isinstance(kids, list)):
@@ -709,8 +745,11 @@ class Document:
                 if key is not None:
                     on_path.add(key)
                 for kid in kids:
-                    if limit is not None and len(out) >= limit:
-                        break
+                    if (dicts_for is not None and len(out) >= dicts_for
+                            and isinstance(kid, Ref) and self.is_plain_leaf(kid.num)):
+                        visit(kid.num)
+                        out.append((kid.num, None, None))
+                        continue
                     child = self.resolve(kid)
                     if child is None:
                         continue
@@ -723,28 +762,16 @@ class Document:
                 out.append((key, node, inherited))
 
         walk(root_ref, root, {}, 0)
-        return out
-
-    def page_tree_objects(self) -> set[int]:
-        """Object numbers of every page-tree node, leaves included."""
-        nums = set()
-        stack = [self.catalog().get("Pages")]
-        while stack:
-            ref = stack.pop()
-            if not isinstance(ref, Ref) or ref.num in nums:
-                continue
-            nums.add(ref.num)
-            node = self.resolve(ref)
-            if isinstance(node, dict):
-                kids = self.resolve(node.get("Kids"))
-                if isinstance(kids, list):
-                    stack.extend(kids)
-        return nums
+        return out, seen
+
+    def pages(self):
+        """Leaf pages in order as (object number or None, dict, inherited attrs)."""
+        return self.walk_pages()[0]
 
 
 def count_pages(data: bytes, allow_encrypted: bool = False) -> int:
     """Number of leaf pages in the newest revision's page tree."""
-    return len(Document(data, allow_encrypted).pages())
+    return len(Document(data, allow_encrypted).walk_pages(dicts_for=0)[0])
 
 
 # --------------------------------------------------------------------------
@@ -807,10 +834,9 @@ def trim(data: bytes, max_pages: int, allow_encrypted: bool = False) -> tuple[in
     if max_pages < 1:
         raise ValueError("max_pages must be at least 1")
     doc = Document(data, allow_encrypted)
-    all_pages = doc.pages()
+    all_pages, tree_nodes = doc.walk_pages(dicts_for=max_pages)
     total = len(all_pages)
     keep = all_pages[:max_pages]
-    tree_nodes = doc.page_tree_objects()
 
     # New numbering: 1 catalog, 2 page-tree root, then kept pages, then the
     # objects they reach, in first-reached order.
