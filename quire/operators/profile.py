@@ -32,7 +32,23 @@ from quire.sinks.copies import commit_copies, stage_copies
 from quire.sources.storage import Mounts
 
 
+def _split_on_size(listing: DataFrame, size_limit: int) -> DataFrame:
+    """The listing with the bytes of files over ``size_limit`` never read.
+
+    Two branches of the same scan, split on ``length`` alone so the filter
+    reaches the reader: files within the limit keep their bytes, larger
+    files come without them (a binary-file source then never opens them).
+    """
+    length = F.col("length")
+    small = listing.where(length.isNull() | (length <= F.lit(int(size_limit))))
+    big = listing.where(length > F.lit(int(size_limit))).withColumn(
+        "content", F.lit(None).cast("binary"))
+    return small.unionByName(big)
+
+
 def _prepared(listing: DataFrame, size_limit: int | None, keep: tuple = ()) -> DataFrame:
+    if size_limit is not None:
+        listing = _split_on_size(listing, size_limit)
     listing = spread_small_input(listing)
     pdf = is_pdf(F.col("path"))
     if size_limit is None:

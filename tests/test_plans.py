@@ -55,3 +55,12 @@ def test_path_table_fetches_bytes_through_a_broadcast(spark, sf):
     joined = files.withColumn("_key", normalize_path("path")).join(
         checked_broadcast(keys), ["_key", "modificationTime"])
     assert "BroadcastHashJoin" in plan(joined)
+
+
+def test_size_limit_keeps_large_files_out_of_the_reader(spark, sf):
+    from quire.operators.profile import profile
+    df = profile(q.table(spark, sf, "pdf_files"), size_limit=1000)
+    p = plan(df)
+    assert "PushedFilters: [IsNotNull(length), GreaterThan(length,1000)]" in p
+    big_scan = [line for line in p.splitlines() if "GreaterThan(length,1000)" in line][0]
+    assert "content" not in big_scan.split("ReadSchema:")[1]
