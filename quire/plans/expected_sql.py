@@ -1,6 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose answer follows from the
-tables alone, without parsing any PDF.  Tests run each statement over the
-same Parquet tables, registered as views under their names, and compare.
+"""SQL (DuckDB dialect) stating the expected result of the jobs whose answer
+follows from the tables alone, without parsing any PDF.  Tests run each
+statement over the same Parquet tables, registered as views under their
+names, and compare it with the Spark job's rows.
 """
 
 from __future__ import annotations

@@ -197,6 +197,16 @@ def start_ingest(spark: SparkSession, job: IngestJob, processing_time: str | Non
     return writer.toTable(job.versioned_table)
 
 
+def run_pipeline(spark: SparkSession, job: IngestJob,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """The whole job: landing folder in, result table and copies out.
+
+    Same as :func:`start_ingest`; returns the running query, which the
+    caller can monitor, await or stop.
+    """
+    return start_ingest(spark, job, processing_time)
+
+
 def run_once(spark: SparkSession, job: IngestJob) -> StreamingQuery:
     """Take every file present now, wait until committed, return the query."""
     q = start_ingest(spark, job)
