@@ -52,12 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write lineage-cutting checkpoints and intermediate tables there, so
     that a lost executor never forces the PDF parse to run again.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+        d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+            "spark.checkpoint.dir", None)
+        if not d and sc.master.startswith("local"):
+            # a single-machine session: its local disk is shared by every task
+            d = tempfile.mkdtemp(prefix="quire-checkpoints-")
         if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(d)
+            d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
