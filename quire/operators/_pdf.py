@@ -95,16 +95,10 @@ class _Keyword(str):
     pass
 
 
-_WS = b" \t\r\n\x0c\x00"
-_DELIMS = b"()<>[]{}/%"
 _ws_re = re.compile(rb"(?:[ \t\r\n\x0c\x00]+|%[^\r\n]*)+")
-_num_re = re.compile(rb"[+-]?(?:\d+\.?\d*|\.\d+)")
-_name_re = re.compile(rb"/[^ \t\r\n\x0c\x00()<>\[\]{}/%]*")
-_kw_re = re.compile(rb"[^ \t\r\n\x0c\x00()<>\[\]{}/%]+")
 _hex_name_re = re.compile(rb"#([0-9A-Fa-f]{2})")
 _int_re = re.compile(rb"\d+")
 _obj_hdr_re = re.compile(rb"(\d+)[ \t\r\n\x0c\x00]+(\d+)[ \t\r\n\x0c\x00]+obj")
-_ref_re = re.compile(rb"[ \t\r\n\x0c\x00]*(\d+)[ \t\r\n\x0c\x00]+R(?![^ \t\r\n\x0c\x00()<>\[\]{}/%])")
 _ESCAPES = {ord("n"): b"\n", ord("r"): b"\r", ord("t"): b"\t", ord("b"): b"\b",
             ord("f"): b"\f", ord("("): b"(", ord(")"): b")", ord("\\"): b"\\"}
 

@@ -4,7 +4,6 @@ import collections
 import os
 
 from quire.functions.paths import file_id
-from quire.plans import inventory as inv
 from quire.plans import queries as q
 from quire.sinks.inventory import append_rows, merge_into_table
 

@@ -5,6 +5,8 @@ import datetime as dt
 import math
 import os
 
+from pyspark.sql import functions as F
+
 from quire.plans import reports
 from quire.plans import queries as q
 
@@ -67,13 +69,23 @@ def test_largest_and_summaries(spark, data_dir):
 
 
 def test_daily_summary_uses_utc_days(spark, data_dir):
-    prof = q.daily_landing_summary(spark, os.path.join(data_dir, "sf0.01")).collect()
-    base = one_per_id(q.profile_landed_files(spark, os.path.join(data_dir, "sf0.01")).collect())
-    days = collections.Counter(
-        r.modificationTime.astimezone(dt.timezone.utc).date() if r.modificationTime.tzinfo
-        else None for r in base)
-    assert sum(r.files for r in prof) == len(base)
-    assert len(prof) >= 1 and days is not None
+    d = os.path.join(data_dir, "sf0.01")
+    got = {r.day: (r.files, r.bytes, r.pages, r.errors)
+           for r in q.daily_landing_summary(spark, d).collect()}
+    rows = one_per_id(reports.one_per_id(
+        q.profile_landed_files(spark, d).join(
+            q.table(spark, d, "pdf_files").select(
+                "path", "modificationTime", F.unix_micros("modificationTime").alias("us"),
+                "length"), ["path", "modificationTime"])).collect())
+    want = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for r in rows:
+        day = dt.datetime.fromtimestamp(r.us / 1e6, dt.timezone.utc).date()
+        w = want[day]
+        w[0] += 1
+        w[1] += r.length
+        w[2] += r.total_pages or 0
+        w[3] += r.error is not None
+    assert got == {k: tuple(v) for k, v in want.items()}
 
 
 def test_error_summary_classes(spark):
