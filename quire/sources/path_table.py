@@ -21,19 +21,30 @@ from quire.operators.joins import checked_broadcast, skew_safe_lookup
 from quire.operators.pdf_udfs import page_count
 from quire.operators.spread import spread_small_input
 from quire.schemas import NOT_FOUND_PREFIX, NOT_PDF_ERROR, TOO_LARGE_PREFIX
-from quire.session import checkpoint_root, materialize
+from quire.session import materialize
+
+
+def _requested_keys(paths: DataFrame, path_col: str) -> DataFrame:
+    """Distinct non-NULL path keys of a request table, written once."""
+    keys = (paths.where(F.col(path_col).isNotNull())
+            .select(normalize_path(path_col).alias("_key")).distinct())
+    return materialize(keys, "requested-keys")
 
 
 def file_matches(paths: DataFrame, files: DataFrame, path_col: str = "path") -> DataFrame:
     """``paths`` plus ``found``: whether a listed file stands behind each path.
 
     Compared byte for byte after removing one leading ``file:`` on both sides;
-    case, white space and other schemes count.
+    case, white space and other schemes count.  The listing is filtered by
+    the distinct requested keys (a size-checked broadcast), so a listing far
+    larger than the requests is never shuffled.
     """
-    keys = (files.select(normalize_path("path").alias("_key")).distinct()
-            .withColumn("_found", F.lit(True)))
+    wanted = _requested_keys(paths, path_col)
+    found = (files.select(normalize_path("path").alias("_key"))
+             .join(checked_broadcast(wanted), "_key", "left_semi")
+             .distinct().withColumn("_found", F.lit(True)))
     req = paths.withColumn("_key", normalize_path(path_col))
-    out = skew_safe_lookup(req, keys, "_key", "left")
+    out = skew_safe_lookup(req, found, "_key", "left")
     return out.withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_key", "_found")
 
 
@@ -46,11 +57,9 @@ def profile_distinct_paths(paths: DataFrame, files: DataFrame, path_col: str = "
     Only the newest version of each PDF named is read and parsed, once.
     Checkpointed, so the parse runs once however often the result is used.
     """
-    checkpoint_root(paths.sparkSession)
-    wanted = (paths.where(F.col(path_col).isNotNull())
-              .select(normalize_path(path_col).alias("_key")).distinct())
+    wanted = _requested_keys(paths, path_col)
     listed = files.select(normalize_path("path").alias("_key"), "modificationTime")
-    newest = (listed.join(wanted, "_key", "left_semi")
+    newest = (listed.join(checked_broadcast(wanted), "_key", "left_semi")
               .groupBy("_key").agg(F.max("modificationTime").alias("modificationTime")))
     newest = materialize(newest, "newest-versions")
     chosen = checked_broadcast(newest.where(is_pdf(F.col("_key"))))
