@@ -122,6 +122,8 @@ def trimmed_rows(listing: DataFrame, source_root: str, dest_root: str, max_pages
     """Per input row: the result fields known before writing, the copy's
     target and bytes.  One parse yields both the count and the copy."""
     n = check_trim_arguments(source_root, dest_root, max_pages, subfolder)
+    if not flat and not source_root:
+        raise ValueError("the source root is needed to place copies at their relative paths")
     p = _prepared(listing, size_limit)
     target = (flat_trimmed_path("path", dest_root, subfolder) if flat
               else trimmed_path("path", source_root, dest_root, subfolder))

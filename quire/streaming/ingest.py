@@ -55,7 +55,10 @@ class IngestJob:
     mounts: Mounts = field(default_factory=Mounts)
     max_files_per_trigger: int | None = None
     max_bytes_per_trigger: int | None = None
-    size_limit: int | None = None
+    # Files over this many bytes become error rows without being read; the
+    # default is the largest file a binary-file scan can hold in one value.
+    size_limit: int | None = 2**31 - 1
+    flat: bool = False              # copies named by base name only
 
     def check(self) -> None:
         if not self.table or not str(self.table).strip():
@@ -169,7 +172,7 @@ def ingest_rows(spark: SparkSession, job: IngestJob) -> DataFrame:
     else:
         staged = stage_copies(
             trimmed_rows(files, job.source, job.dest, job.max_pages, job.subfolder,
-                         size_limit=job.size_limit),
+                         flat=job.flat, size_limit=job.size_limit),
             job.mounts, immediate=True)
         rows = trim_status(staged)
     return rows.dropDuplicates(["path"]).select(*RESULT_COLUMNS)
