@@ -170,3 +170,38 @@ def test_capture_errors_names_failed_step(spark, workdir):
     assert steps["file:/land/b/x.txt"] == "extension"
     assert steps["file:/land/b/loop.pdf"] == "parse"
     assert steps["file:/land/c/dup.pdf"] == "write"
+
+
+def test_write_trimmed_files_reports_each_readable_pdf(spark, workdir):
+    dest = os.path.join(workdir, "out")
+    os.makedirs(dest)
+    open(os.path.join(dest, "b"), "wb").write(b"a regular file blocking folder b")  # made up
+    out = prof.write_trimmed_files(listing(spark, odd_rows()), "file:/land", "file:/out", 10,
+                                   mounts=Mounts({"file:/out": dest}))
+    rows = {(r.path, r.target): r for r in out.collect()}
+    readable = {"file:/land/a/one.pdf", "file:/land/a/eleven.PDF", "file:/land/c/dup.pdf"}
+    assert {p for p, _ in rows} == readable
+    assert all(r.written and r.error is None for r in rows.values())
+    assert len(out.collect()) == 4  # the repeated listing gives two rows
+
+
+def test_check_copies_reads_back_what_was_written(spark, workdir):
+    from quire.sources.files import scan_files
+    dest = os.path.join(workdir, "out")
+    m = Mounts({"file:/out": dest})
+    res = prof.profile_and_trim(listing(spark, odd_rows()), "file:/land", "file:/out", 3, mounts=m)
+    # a copy damaged after the run; the bytes are made up for the test
+    with open(os.path.join(dest, "a", "one.pdf"), "wb") as fh:
+        fh.write(b"damaged")
+    check = {r.trimmed_path: r for r in
+             prof.check_copies(res, scan_files(spark, "file:/out", m)).collect()}
+    assert check["file:/out/a/eleven.PDF"].ok and check["file:/out/a/eleven.PDF"].copy_pages == 3
+    assert not check["file:/out/a/one.pdf"].ok and check["file:/out/a/one.pdf"].copy_pages is None
+
+
+def test_encrypted_files_with_empty_password_open_on_request(spark):
+    rows = [("file:/l/locked.pdf", pdfs.encrypted(6), None)]
+    plain = prof.profile(listing(spark, rows)).collect()[0]
+    opened = prof.profile(listing(spark, rows), open_empty_password=True).collect()[0]
+    assert plain.total_pages is None and plain.error.startswith("Unreadable PDF")
+    assert opened.total_pages == 6 and opened.error is None
