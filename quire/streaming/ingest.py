@@ -223,20 +223,26 @@ def read_result(spark: SparkSession, job: IngestJob) -> DataFrame:
 
 
 def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent micro-batch: files taken, rows written, durations
-    and the backlog the source still reports."""
+    """One row per recent micro-batch: files taken, rows written (the new
+    paths that passed de-duplication), durations, and the backlog the source
+    reports when it reports one."""
     rows = []
     for p in query.recentProgress:
         d = p if isinstance(p, dict) else json.loads(p.json)
         dur = d.get("durationMs") or {}
         src = (d.get("sources") or [{}])[0]
-        sink_rows = (d.get("sink") or {}).get("numOutputRows")
+        written = (d.get("sink") or {}).get("numOutputRows")
+        if written in (None, -1):
+            ops = d.get("stateOperators") or []
+            written = ops[0].get("numRowsUpdated") if ops else None
+        metrics = src.get("metrics") or {}
+        backlog = metrics.get("numFilesOutstanding") or metrics.get("backlog")
         rows.append((int(d.get("batchId", -1)), d.get("timestamp"),
                      int(src.get("numInputRows") or 0),
-                     int(sink_rows) if sink_rows not in (None, -1) else None,
+                     None if written is None else int(written),
                      int(dur.get("triggerExecution") or 0), int(dur.get("addBatch") or 0),
-                     str((src.get("metrics") or {}).get("numFilesOutstanding"))
-                     if src.get("metrics") else None))
+                     int(dur.get("getBatch") or 0),
+                     None if backlog is None else int(backlog)))
     schema = ("batch_id long, timestamp string, files_taken long, rows_written long, "
-              "trigger_ms long, add_batch_ms long, backlog string")
+              "trigger_ms long, add_batch_ms long, list_files_ms long, backlog long")
     return spark.createDataFrame(rows, schema).withColumn("timestamp", F.to_timestamp("timestamp"))
