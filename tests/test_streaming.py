@@ -133,3 +133,32 @@ def test_new_checkpoint_on_filled_table_is_refused(spark, workdir):
     with pytest.raises(ing.SettingsMismatch):
         ing.start_ingest(spark, moved)
     assert F is not None
+
+
+def test_empty_folder_gives_no_rows_and_full_schema(spark, workdir):
+    from quire.operators.profile import profile
+    from quire.schemas import RESULT_COLUMNS
+    from quire.sources.files import scan_files
+    empty = os.path.join(workdir, "empty")
+    os.makedirs(empty)
+    out = profile(scan_files(spark, empty))
+    assert out.columns == RESULT_COLUMNS and out.count() == 0
+    job, _ = make_job(workdir)
+    ing.run_once(spark, job)
+    assert ing.read_result(spark, job).count() == 0
+
+
+def test_same_name_in_two_folders_gives_two_copies(spark, workdir):
+    dest = os.path.join(workdir, "dest")
+    job, landing = make_job(workdir, mode="profile_and_trim", dest="file:/mnt/trimmed",
+                            max_pages=2, mounts={"file:/mnt/trimmed": dest})
+    now = time.time()
+    put(landing, "a/x.pdf", pdfs.flat(3), now)
+    put(landing, "b/x.pdf", pdfs.flat(5), now)
+    ing.run_once(spark, job)
+    res = result(spark, job)
+    assert {r.trimmed_path for r in res.values()} == {"file:/mnt/trimmed/a/x.pdf",
+                                                      "file:/mnt/trimmed/b/x.pdf"}
+    for sub in ("a", "b"):
+        with open(os.path.join(dest, sub, "x.pdf"), "rb") as fh:
+            assert _pdf.count_pages(fh.read()) == 2
