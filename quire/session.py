@@ -91,6 +91,7 @@ def recommended_conf(cores: int) -> dict:
     """
     return {
         "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.openCostInBytes": str(64 << 10),
         "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(1, int(cores))),
