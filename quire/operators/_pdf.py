@@ -620,9 +620,13 @@ class Document:
         return obj
 
     def _locate_obj(self, offset: int) -> int:
+        """Where the object's header starts: at the recorded offset, past any
+        white space there, or shifted by junk that precedes the header."""
         for cand in (offset, offset + self.base):
-            if 0 <= cand < len(self.buf) and _obj_hdr_re.match(self.buf, cand):
-                return cand
+            if 0 <= cand < len(self.buf):
+                cand = _skip_ws(self.buf, cand)
+                if _obj_hdr_re.match(self.buf, cand):
+                    return cand
         raise PdfError("cross-reference entry points nowhere")
 
     def _load_objstm(self, stm_num: int):
