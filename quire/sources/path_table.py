@@ -40,9 +40,9 @@ def file_matches(paths: DataFrame, files: DataFrame, path_col: str = "path") ->
     larger than the requests is never shuffled.
     """
     wanted = _requested_keys(paths, path_col)
-    found = (files.select(normalize_path("path").alias("_key"))
-             .join(checked_broadcast(wanted), "_key", "left_semi")
-             .distinct().withColumn("_found", F.lit(True)))
+    found = materialize(files.select(normalize_path("path").alias("_key"))
+                        .join(checked_broadcast(wanted), "_key", "left_semi")
+                        .distinct().withColumn("_found", F.lit(True)), "found-keys")
     req = paths.withColumn("_key", normalize_path(path_col))
     out = skew_safe_lookup(req, found, "_key", "left")
     return out.withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_key", "_found")

@@ -33,6 +33,9 @@ from quire.sources.files import scan_files
 from quire.sources.storage import Mounts
 
 SETTINGS_FILE = "_quire_settings.json"
+# Files per micro-batch when no rate limit is given: bounds the batch a
+# backlog of millions of files would otherwise become.
+DEFAULT_FILES_PER_TRIGGER = 10_000
 
 
 class SettingsMismatch(ValueError):
@@ -164,8 +167,11 @@ def guard_settings(spark: SparkSession, job: IngestJob) -> None:
 
 def ingest_rows(spark: SparkSession, job: IngestJob) -> DataFrame:
     """The streaming DataFrame of result rows, one per path taken."""
+    per_trigger = job.max_files_per_trigger
+    if per_trigger is None and job.max_bytes_per_trigger is None:
+        per_trigger = DEFAULT_FILES_PER_TRIGGER
     files = scan_files(spark, job.source, job.mounts, stream=True,
-                       max_files_per_trigger=job.max_files_per_trigger,
+                       max_files_per_trigger=per_trigger,
                        max_bytes_per_trigger=job.max_bytes_per_trigger)
     if job.mode == "profile":
         rows = profile(files, job.size_limit)
