@@ -84,21 +84,29 @@ def pending_files(listing: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def inventory_reconcile(listing: DataFrame, inventory: DataFrame) -> DataFrame:
-    """File versions found on one side only: ``listing_only`` or ``table_only``."""
+    """File versions found on one side only: ``listing_only`` or ``table_only``.
+
+    Both sides are reduced to one row per id before the full outer join, so
+    repeated rows count once and no id is hot in the join.
+    """
     listed = (listing.select(file_id("modificationTime", "path").alias("id"),
                              "path", "modificationTime")
               .groupBy("id").agg(F.first("path").alias("l_path"),
-                                 F.first("modificationTime").alias("l_time")))
+                                 F.first("modificationTime").alias("l_time"),
+                                 F.lit(True).alias("in_listing")))
     stored = (inventory.groupBy("id").agg(F.first("path").alias("t_path"),
-                                          F.first("modificationTime").alias("t_time")))
+                                          F.first("modificationTime").alias("t_time"),
+                                          F.lit(True).alias("in_table")))
     both = listed.join(stored, "id", "full_outer")
-    return (both.where(F.col("l_path").isNull() & F.col("l_time").isNull()
-                       | F.col("t_path").isNull() & F.col("t_time").isNull())
+    in_listing = F.coalesce(F.col("in_listing"), F.lit(False))
+    in_table = F.coalesce(F.col("in_table"), F.lit(False))
+    return (both.where(in_listing != in_table)
             .select("id",
-                    F.coalesce(F.col("l_path"), F.col("t_path")).alias("path"),
-                    F.coalesce(F.col("l_time"), F.col("t_time")).alias("modificationTime"),
-                    F.when(F.col("t_path").isNull() & F.col("t_time").isNull(),
-                           F.lit("listing_only")).otherwise(F.lit("table_only")).alias("side")))
+                    F.when(in_listing, F.col("l_path")).otherwise(F.col("t_path")).alias("path"),
+                    F.when(in_listing, F.col("l_time")).otherwise(F.col("t_time"))
+                    .alias("modificationTime"),
+                    F.when(in_listing, F.lit("listing_only")).otherwise(F.lit("table_only"))
+                    .alias("side")))
 
 
 def orphan_copies(dest_entries: DataFrame, inventory: DataFrame) -> DataFrame:
