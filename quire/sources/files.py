@@ -14,7 +14,12 @@ KEEP_ANY_AGE = "36500d"
 
 
 def _qualified(root: str) -> str:
-    return "file:" + root if root.startswith("/") else root
+    """A folder as Spark spells the paths of the files under it."""
+    if root.startswith("/"):
+        return "file:" + root
+    if root.startswith("file:///"):
+        return "file:/" + root[len("file:///"):]
+    return root
 
 
 def rebase_path(path: Column, physical_root: str, published_root: str) -> Column:
