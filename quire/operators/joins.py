@@ -13,9 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count a side may have to be broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest estimated size a broadcast side may have.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 # A key with more rows than this on the large side is salted.
 DEFAULT_HOT_ROWS = 100_000
 # At most this many hot keys are salted (a bounded broadcast).
@@ -24,14 +27,32 @@ DEFAULT_MAX_HOT_KEYS = 10_000
 DEFAULT_SALT_BUCKETS = 64
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS):
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def _row_width(dt: T.DataType) -> int:
+    """A generous per-row size estimate (paths are long; bytes are longer)."""
+    if isinstance(dt, T.StructType):
+        return sum(_row_width(f.dataType) for f in dt.fields) + 8
+    if isinstance(dt, (T.StringType, T.VarcharType, T.CharType)):
+        return 160
+    if isinstance(dt, T.BinaryType):
+        return 4096
+    if isinstance(dt, (T.ArrayType, T.MapType)):
+        return 1024
+    return 8
 
-    Counting stops after ``max_rows + 1`` rows.  Pass a checkpointed or
-    cheap DataFrame: it is evaluated once for the count and again by the join.
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES):
+    """``F.broadcast(df)`` when ``df`` is proven small, else ``df`` unchanged
+    (the join then shuffles).
+
+    Small means at most ``max_rows`` rows and, with a generous width per
+    row, at most ``max_bytes``.  Counting stops one row past the bound.  Pass
+    a materialized or cheap DataFrame: it is evaluated once for the count
+    and again by the join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    bound = max(0, min(max_rows, max_bytes // _row_width(df.schema)))
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df
 
 
 def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",

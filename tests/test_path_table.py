@@ -93,3 +93,12 @@ def test_skew_safe_lookup_salts_hot_keys(spark):
     assert all((r.v == 1) if r.key == "hot" else (r.v == int(r.key[1:])) for r in rows)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
+
+
+def test_checked_broadcast_respects_row_and_byte_bounds(spark):
+    from quire.operators.joins import checked_broadcast
+    df = spark.range(100).selectExpr("id", "repeat('x', 10) AS s")
+    small = checked_broadcast(df, max_rows=100)
+    assert small is not df and "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert checked_broadcast(df, max_rows=99) is df
+    assert checked_broadcast(df, max_bytes=50 * 168) is df
