@@ -17,8 +17,8 @@ those pages.  This module does exactly that, from the published file format
   deterministically so a retried task produces the same file.
 
 Anything the routine cannot read raises :class:`PdfError`; callers turn it
-into an error row.  Encrypted files are refused unless they open with the
-empty user password (RC4 and AES-128, revisions 2 to 4).
+into an error row.  Encrypted files are refused unless the caller asks to
+open those whose user password is empty (RC4 and AES-128, revisions 2 to 4).
 """
 
 from __future__ import annotations
@@ -334,16 +334,95 @@ def _rc4(key: bytes, data: bytes) -> bytes:
     return bytes(out)
 
 
+def _xtime(a: int) -> int:
+    return ((a << 1) ^ 0x1B) & 0xFF if a & 0x80 else a << 1
+
+
+def _gmul(a: int, b: int) -> int:
+    r = 0
+    while b:
+        if b & 1:
+            r ^= a
+        a = _xtime(a)
+        b >>= 1
+    return r
+
+
+_AES: dict = {}
+
+
+def _aes_tables():
+    """AES S-boxes and InvMixColumns products, derived from the field rule
+    (multiplicative inverse in GF(2^8), then the affine map of FIPS-197)."""
+    if not _AES:
+        exp, log = [0] * 255, [0] * 256
+        x = 1
+        for i in range(255):
+            exp[i] = x
+            log[x] = i
+            x = _gmul(x, 3)
+        sbox = []
+        for a in range(256):
+            v = exp[(255 - log[a]) % 255] if a else 0
+            s = v
+            for i in range(1, 5):
+                s ^= ((v << i) | (v >> (8 - i))) & 0xFF
+            sbox.append(s ^ 0x63)
+        inv = [0] * 256
+        for a, v in enumerate(sbox):
+            inv[v] = a
+        _AES.update(sbox=sbox, inv=inv,
+                    **{f"m{k}": [_gmul(a, k) for a in range(256)] for k in (9, 11, 13, 14)})
+    return _AES
+
+
+def _aes_round_keys(key: bytes) -> list:
+    t = _aes_tables()
+    words = [list(key[i:i + 4]) for i in range(0, 16, 4)]
+    rcon = 1
+    for i in range(4, 44):
+        w = list(words[i - 1])
+        if i % 4 == 0:
+            w = [t["sbox"][b] for b in w[1:] + w[:1]]
+            w[0] ^= rcon
+            rcon = _xtime(rcon)
+        words.append([a ^ b for a, b in zip(words[i - 4], w)])
+    return [sum(words[4 * r:4 * r + 4], []) for r in range(11)]
+
+
+def _aes_decrypt_block(block: bytes, keys: list) -> list:
+    t = _aes_tables()
+    inv, m9, m11, m13, m14 = t["inv"], t["m9"], t["m11"], t["m13"], t["m14"]
+    s = [b ^ k for b, k in zip(block, keys[10])]
+    for rnd in range(9, -1, -1):
+        # inverse ShiftRows and SubBytes, then the round key
+        s = [inv[s[r + 4 * ((c - r) % 4)]] for c in range(4) for r in range(4)]
+        s = [b ^ k for b, k in zip(s, keys[rnd])]
+        if rnd:
+            out = []
+            for c in range(0, 16, 4):
+                a0, a1, a2, a3 = s[c:c + 4]
+                out += [m14[a0] ^ m11[a1] ^ m13[a2] ^ m9[a3],
+                        m9[a0] ^ m14[a1] ^ m11[a2] ^ m13[a3],
+                        m13[a0] ^ m9[a1] ^ m14[a2] ^ m11[a3],
+                        m11[a0] ^ m13[a1] ^ m9[a2] ^ m14[a3]]
+            s = out
+    return s
+
+
 def _aes_cbc_decrypt(key: bytes, data: bytes) -> bytes:
-    try:
-        from cryptography.hazmat.primitives.ciphers import Cipher, algorithms, modes
-    except ImportError:
-        raise PdfError("AES-encrypted file and no AES implementation available") from None
-    if len(data) < 32 or len(data) % 16:
+    """AES-128-CBC with the IV in the first block and PKCS#5 padding."""
+    if len(key) != 16 or len(data) < 32 or len(data) % 16:
         raise PdfError("bad AES data")
-    dec = Cipher(algorithms.AES(key), modes.CBC(data[:16])).decryptor()
-    out = dec.update(data[16:]) + dec.finalize()
-    return out[: -out[-1]] if out and 1 <= out[-1] <= 16 else out
+    keys = _aes_round_keys(key)
+    out = bytearray()
+    prev = data[:16]
+    for i in range(16, len(data), 16):
+        block = data[i:i + 16]
+        out += bytes(a ^ b for a, b in zip(_aes_decrypt_block(block, keys), prev))
+        prev = block
+    pad = out[-1]
+    return bytes(out[:-pad]) if 1 <= pad <= 16 else bytes(out)
 
 
 class _Decryptor:

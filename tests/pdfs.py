@@ -247,3 +247,67 @@ def page_labels(data: bytes) -> list[str]:
         for t in re.findall(rb"\((page-\d+)\) Tj", raw):
             labels.append(t.decode())
     return labels
+
+
+def _aes_encrypt_cbc(key: bytes, iv: bytes, data: bytes) -> bytes:
+    """AES-128-CBC with PKCS#5 padding (forward cipher, FIPS-197)."""
+    from quire.operators._pdf import _aes_round_keys, _aes_tables, _xtime
+    sbox = _aes_tables()["sbox"]
+    keys = _aes_round_keys(key)
+
+    def block(b):
+        s = [x ^ k for x, k in zip(b, keys[0])]
+        for rnd in range(1, 11):
+            s = [sbox[s[r + 4 * ((c + r) % 4)]] for c in range(4) for r in range(4)]
+            if rnd < 10:
+                out = []
+                for c in range(0, 16, 4):
+                    a = s[c:c + 4]
+                    t = a[0] ^ a[1] ^ a[2] ^ a[3]
+                    out += [a[i] ^ t ^ _xtime(a[i] ^ a[(i + 1) % 4]) for i in range(4)]
+                s = out
+            s = [x ^ k for x, k in zip(s, keys[rnd])]
+        return bytes(s)
+
+    pad = 16 - len(data) % 16
+    data = data + bytes([pad]) * pad
+    out, prev = bytearray(iv), iv
+    for i in range(0, len(data), 16):
+        prev = block(bytes(a ^ b for a, b in zip(data[i:i + 16], prev)))
+        out += prev
+    return bytes(out)
+
+
+def encrypted_aes(n: int, owner: bytes = b"made-up-owner") -> bytes:
+    """``flat(n)``-like file encrypted with AES-128 (V4, R4), empty user password."""
+    file_id = hashlib.md5(b"made-up aes file id").digest()
+    p = -4
+    okey = hashlib.md5((owner + _PAD)[:32]).digest()
+    for _ in range(50):
+        okey = hashlib.md5(okey).digest()
+    o = _rc4(okey, _PAD)
+    for i in range(1, 20):
+        o = _rc4(bytes(b ^ i for b in okey), o)
+    key = hashlib.md5(_PAD + o + (p & 0xFFFFFFFF).to_bytes(4, "little") + file_id).digest()
+    for _ in range(50):
+        key = hashlib.md5(key[:16]).digest()
+    key = key[:16]
+    u = _rc4(key, hashlib.md5(_PAD + file_id).digest())
+    for i in range(1, 20):
+        u = _rc4(bytes(b ^ i for b in key), u)
+    u = u + bytes(16)
+    d = Doc()
+    kids = b" ".join(b"%d 0 R" % (10 + 2 * i) for i in range(n))
+    d.put(1, b"<< /Type /Catalog /Pages 2 0 R >>")
+    d.put(2, b"<< /Type /Pages /Kids [" + kids + b"] /Count %d >>" % n)
+    for i in range(n):
+        num = 11 + 2 * i
+        d.put(10 + 2 * i, b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % num)
+        obj_key = hashlib.md5(key + num.to_bytes(3, "little") + b"\x00\x00sAlT").digest()[:16]
+        iv = hashlib.md5(b"made-up iv %d" % num).digest()
+        d.stream(num, _aes_encrypt_cbc(obj_key, iv, _content(f"page-{i + 1}")))
+    d.put(7, b"<< /Filter /Standard /V 4 /R 4 /Length 128 /P %d /O <%s> /U <%s> "
+          b"/CF << /StdCF << /CFM /AESV2 /Length 16 /AuthEvent /DocOpen >> >> "
+          b"/StmF /StdCF /StrF /StdCF >>" % (p, o.hex().encode(), u.hex().encode()))
+    return d.bytes(trailer_extra=b"/Encrypt 7 0 R /ID [<%s> <%s>] "
+                   % (file_id.hex().encode(), file_id.hex().encode()))

@@ -128,3 +128,24 @@ def test_corrupted_bytes_never_escape_as_other_errors(n, limit, data):
         return  # an object the kept pages need is damaged
     assert total == pages
     assert _pdf.count_pages(copy) == k == min(limit, pages)
+
+
+def test_aes_block_and_cbc_vectors():
+    # FIPS-197 appendix C.1 and SP 800-38A F.2.2 (first block)
+    keys = _pdf._aes_round_keys(bytes.fromhex("000102030405060708090a0b0c0d0e0f"))
+    block = _pdf._aes_decrypt_block(bytes.fromhex("69c4e0d86a7b0430d8cdb78070b4c55a"), keys)
+    assert bytes(block).hex() == "00112233445566778899aabbccddeeff"
+    keys = _pdf._aes_round_keys(bytes.fromhex("2b7e151628aed2a6abf7158809cf4f3c"))
+    iv = bytes.fromhex("000102030405060708090a0b0c0d0e0f")
+    out = _pdf._aes_decrypt_block(bytes.fromhex("7649abac8119b246cee98e9b12e9197d"), keys)
+    assert bytes(a ^ b for a, b in zip(out, iv)).hex() == "6bc1bee22e409f96e93d7e117393172a"
+
+
+def test_aes_encrypted_file_opens_with_empty_password():
+    data = pdfs.encrypted_aes(5)
+    with pytest.raises(_pdf.PdfError, match="encrypted"):
+        _pdf.count_pages(data)
+    assert _pdf.count_pages(data, allow_encrypted=True) == 5
+    total, copy, k = _pdf.trim(data, 3, allow_encrypted=True)
+    assert (total, k) == (5, 3)
+    assert pdfs.page_labels(copy) == ["page-1", "page-2", "page-3"]
