@@ -204,6 +204,13 @@ def trim_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trim_plan(_profiled(spark, tables_dir))
 
 
+def trim_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder, pages and bytes of readable PDFs against their copies at
+    the page limit, measured without writing any copy."""
+    rows = prof.trimmed_rows(_files(spark, tables_dir), SOURCE_ROOT, DEST_ROOT, PAGE_LIMIT)
+    return reports.trim_savings(rows)
+
+
 def daily_landing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of modification: file versions, bytes, pages and errors."""
     return reports.daily_landing_summary(_profiled(spark, tables_dir, keep=("length",)))

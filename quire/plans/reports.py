@@ -199,3 +199,23 @@ def content_duplicates(files: DataFrame) -> DataFrame:
                  F.max("length").alias("length"),
                  F.min("path").alias("first_path"))
             .where(F.col("n_paths") >= 2))
+
+
+def trim_savings(trimmed: DataFrame) -> DataFrame:
+    """What trimming saves, per source folder, before any copy is written.
+
+    ``trimmed`` is :func:`quire.operators.profile.trimmed_rows` output: one
+    row per file with the copy's bytes.  Per folder: readable PDFs, their
+    pages and bytes, and the pages and bytes of their copies.  Repeated
+    listings of one file version count once.
+    """
+    rows = (trimmed.where(F.col("copy").isNotNull())
+            .select("id", "path", "size_bytes", "total_pages", "copy_pages",
+                    F.octet_length("copy").cast("bigint").alias("copy_bytes"))
+            .dropDuplicates(["id"]))
+    return (rows.groupBy(folder_of("path").alias("folder"))
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.sum("total_pages").cast("bigint").alias("pages"),
+                 F.sum("copy_pages").cast("bigint").alias("pages_kept"),
+                 F.sum("size_bytes").cast("bigint").alias("bytes"),
+                 F.sum("copy_bytes").cast("bigint").alias("copy_bytes")))

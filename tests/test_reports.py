@@ -96,3 +96,24 @@ def test_error_summary_classes(spark):
     got = {r.error_class: (r.n_rows, r.n_ids) for r in reports.error_summary(inv).collect()}
     assert got == {"Unreadable PDF": (2, 1), "PDF not found": (1, 1), "no colon here": (1, 1),
                    "": (1, 1)}
+
+
+def test_trim_savings_against_direct_trims(spark, data_dir):
+    from quire.operators import _pdf
+    d = os.path.join(data_dir, "sf0.001")
+    got = {r.folder: r for r in q.trim_savings(spark, d).collect()}
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
+    seen = set()
+    for r in q.table(spark, d, "pdf_files").collect():
+        if not r.path.lower().endswith(".pdf") or (r.path, r.modificationTime) in seen:
+            continue
+        seen.add((r.path, r.modificationTime))
+        try:
+            total, copy, k = _pdf.trim(bytes(r.content), q.PAGE_LIMIT)
+        except _pdf.PdfError:
+            continue
+        w = want[r.path.rsplit("/", 1)[0]]
+        for i, v in enumerate((1, total, k, r.length, len(copy))):
+            w[i] += v
+    assert {f: [g.files, g.pages, g.pages_kept, g.bytes, g.copy_bytes]
+            for f, g in got.items()} == dict(want)
