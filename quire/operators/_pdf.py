@@ -99,6 +99,7 @@ _ws_re = re.compile(rb"(?:[ \t\r\n\x0c\x00]+|%[^\r\n]*)+")
 _hex_name_re = re.compile(rb"#([0-9A-Fa-f]{2})")
 _int_re = re.compile(rb"\d+")
 _obj_hdr_re = re.compile(rb"(\d+)[ \t\r\n\x0c\x00]+(\d+)[ \t\r\n\x0c\x00]+obj")
+_obj_scan_re = re.compile(rb"(?<![0-9])(\d+)[ \t\r\n\x0c\x00]+(\d+)[ \t\r\n\x0c\x00]+obj(?![A-Za-z])")
 _ESCAPES = {ord("n"): b"\n", ord("r"): b"\r", ord("t"): b"\t", ord("b"): b"\b",
             ord("f"): b"\f", ord("("): b"(", ord(")"): b")", ord("\\"): b"\\"}
 
@@ -438,9 +439,10 @@ class _Decryptor:
         length = enc.get("Length", 40) if v in (2, 3) else 40 if v == 1 else 128
         if not isinstance(length, int) or length % 8 or not 40 <= length <= 128:
             raise PdfError("file is encrypted")
-        o = bytes(enc.get("O") or b"")
-        u = bytes(enc.get("U") or b"")
-        p = enc.get("P", 0)
+        o, u, p = enc.get("O"), enc.get("U"), enc.get("P", 0)
+        if not isinstance(o, bytes) or not isinstance(u, bytes) or not isinstance(p, int) \
+                or isinstance(p, bool):
+            raise PdfError("bad encryption dictionary")
         ids = trailer.get("ID")
         first_id = bytes(ids[0]) if isinstance(ids, list) and ids and isinstance(ids[0], bytes) else b""
         self.aes = False
@@ -531,6 +533,39 @@ class Document:
 
     # -- cross-reference data ------------------------------------------------
     def _read_xref(self):
+        try:
+            self._read_xref_chain()
+        except PdfError:
+            if not self._recover():
+                raise
+
+    def _recover(self) -> bool:
+        """Rebuild a broken cross-reference table with one scan for object
+        headers (the last copy of each object wins).  Tried only when the
+        file ends with an end-of-file marker, so cut-off files stay
+        unreadable; objects packed in object streams cannot be recovered."""
+        buf = self.buf
+        if b"%%EOF" not in buf[-1024:]:
+            return False
+        xref: dict[int, tuple] = {}
+        for m in _obj_scan_re.finditer(buf):
+            xref[int(m.group(1))] = (1, m.start(), int(m.group(2)))
+        trailer = None
+        for m in re.finditer(rb"trailer[\x00\t\n\x0c\r ]*<<", buf):
+            try:
+                cand, _ = parse_object(buf, m.end() - 2)
+            except PdfError:
+                continue
+            if isinstance(cand, dict) and isinstance(cand.get("Root"), Ref):
+                trailer = cand
+        if trailer is None:
+            return False
+        self.xref = xref
+        self.trailer = trailer
+        self._cache.clear()
+        return True
+
+    def _read_xref_chain(self):
         buf = self.buf
         sx = buf.rfind(b"startxref", max(0, len(buf) - 4096))
         if sx < 0:

@@ -149,3 +149,14 @@ def test_aes_encrypted_file_opens_with_empty_password():
     total, copy, k = _pdf.trim(data, 3, allow_encrypted=True)
     assert (total, k) == (5, 3)
     assert pdfs.page_labels(copy) == ["page-1", "page-2", "page-3"]
+
+
+def test_broken_offsets_are_recovered_but_cut_off_files_are_not():
+    data = pdfs.flat(4)
+    at = data.rfind(b"startxref")
+    wrong = data[:at] + b"startxref\n7\n%%EOF\n"
+    assert _pdf.count_pages(wrong) == 4
+    shifted = b"%PDF-1.4\n%junk line that moves every object\n" + data[9:]
+    assert _pdf.count_pages(shifted) == 4
+    with pytest.raises(_pdf.PdfError):
+        _pdf.count_pages(data[: len(data) * 2 // 3])
