@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.operators.joins import skew_safe_lookup
+from quire.session import ship_package
 from quire.sources.storage import Mounts
 
 WRITE_STATUS_FIELDS = [
@@ -115,6 +116,7 @@ def stage_copies(rows: DataFrame, mounts: Mounts | None = None, immediate: bool
     was nothing to write) and ``write_error``.  Lazy: the writes happen when
     the result is computed, so callers checkpoint it once.
     """
+    ship_package(rows.sparkSession)
     mounts = mounts or Mounts()
     out_schema = T.StructType(
         [f for f in rows.schema.fields if f.name != "copy"] + WRITE_STATUS_FIELDS)
@@ -159,6 +161,7 @@ def commit_copies(staged: DataFrame, mounts: Mounts | None = None) -> int:
     collapses map-side before the exchange; the winner is attached to each
     version with a skew-safe lookup.  Returns the number of targets.
     """
+    ship_package(staged.sparkSession)
     mounts = mounts or Mounts()
     versions = (staged.where(F.col("written"))
                 .select("target", "id", "modificationTime")
