@@ -55,7 +55,8 @@ def profile_distinct_paths(paths: DataFrame, files: DataFrame, path_col: str = "
     ``.pdf``, ``length``, ``total_pages`` and ``parse_error``.
 
     Only the newest version of each PDF named is read and parsed, once.
-    Checkpointed, so the parse runs once however often the result is used.
+    Written once under the checkpoint folder, so the parse runs once however
+    often the result is used.
     """
     wanted = _requested_keys(paths, path_col)
     listed = files.select(normalize_path("path").alias("_key"), "modificationTime")
