@@ -122,30 +122,37 @@ FROM p GROUP BY 1 HAVING count(*) >= 2
 """
 
 ERROR_SUMMARY = """
-SELECT regexp_replace(split_part(error, ':', 1), '^\\s+|\\s+$', '', 'g') AS error_class,
+SELECT regexp_replace(split_part(error, ':', 1), '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')
+         AS error_class,
        count(*) AS n_rows, count(DISTINCT id) AS n_ids
 FROM inventory_history WHERE error IS NOT NULL GROUP BY 1
 """
 
-_STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+# White space in the Unicode sense: ASCII space characters, separators, NEL.
+_WS = "[\\s\\p{Z}\\x{85}]"
+
+
+def _strip(column: str) -> str:
+    return "regexp_replace(" + column + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')"
 
 
 def _settings_sql() -> str:
     digits = f"translate(trim_to_pages, '{_DIGITS_FROM}', '{_DIGITS_TO}')"
-    canon = ("CASE WHEN regexp_matches(" + digits + ", '^\\s*[+-]?[0-9]+\\s*$') "
-             "THEN regexp_replace(regexp_replace(" + _STRIP.format(c=digits) + ", '^[+]', ''), "
+    canon = ("CASE WHEN regexp_matches(" + digits + ", '^" + _WS + "*[+-]?[0-9]+" + _WS + "*$') "
+             "THEN regexp_replace(regexp_replace(" + _strip(digits) + ", '^[+]', ''), "
              "'^(-?)0+([0-9])', '\\1\\2') END")
-    blank = "({c} IS NULL OR regexp_matches({c}, '^\\s*$'))"
+    def blank(column: str) -> str:
+        return "(" + column + " IS NULL OR regexp_matches(" + column + ", '^" + _WS + "*$'))"
     return f"""
 WITH s AS (SELECT *, {canon} AS n_text FROM job_settings)
 SELECT setting_id, table_name, version, mode, n_text,
   CASE
-    WHEN {blank.format(c='table_name')} THEN 'missing table_name'
-    WHEN {blank.format(c='source')} THEN 'missing source'
+    WHEN {blank('table_name')} THEN 'missing table_name'
+    WHEN {blank('source')} THEN 'missing source'
     WHEN mode IS NULL OR mode NOT IN ('profile', 'profile_and_trim') THEN 'invalid mode'
     WHEN n_text IS NULL THEN 'invalid trim_to_pages'
     WHEN starts_with(n_text, '-') OR n_text = '0' THEN 'trim_to_pages below 1'
-    WHEN mode = 'profile_and_trim' AND {blank.format(c='dest')} THEN 'missing dest'
+    WHEN mode = 'profile_and_trim' AND {blank('dest')} THEN 'missing dest'
     WHEN mode = 'profile_and_trim' AND (
          rtrim(dest, '/') = rtrim(source, '/')
          OR starts_with(rtrim(dest, '/'), rtrim(source, '/') || '/')) THEN 'dest inside source'
@@ -162,7 +169,7 @@ VALIDATE_SETTINGS = ("SELECT setting_id, reason IS NULL AS valid, reason FROM ("
 SETTINGS_MISMATCH_GUARD = f"""
 WITH v AS ({_settings_sql()}),
 k AS (
-  SELECT setting_id, {_STRIP.format(c='table_name')} AS tname, version,
+  SELECT setting_id, {_strip('table_name')} AS tname, version,
          mode || CASE WHEN mode = 'profile_and_trim' THEN '|' || n_text ELSE '' END AS settings
   FROM v WHERE reason IS NULL
 )

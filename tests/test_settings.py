@@ -34,6 +34,12 @@ ROWS = [
     (26, "t", "file:/src", None, None, "profile", "0010", 2),
     (27, "t", "file:/src", "file:/dst", None, "profile_and_trim", "010", 2),
     (28, "t", "file:/src", "file:/dst", None, "profile_and_trim", "10", 2),
+    (29, "\u3000", "file:/src", None, None, "profile", "10", 3),
+    (30, "t", "file:/src", "file:/dst", None, "profile_and_trim", "\u0663", 3),
+    (31, "t", "file:/src", "file:/dst", None, "profile_and_trim", "\t4\n", 3),
+    (32, "t", "file:/src", "file:/dst", None, "profile_and_trim", "-0", 3),
+    (33, "t", "file:/src", "file:/dst", None, "profile_and_trim", "99999999999999999999", 4),
+    (34, "t", "file:/src", "file:/dst", None, "profile_and_trim", "0099999999999999999999", 4),
 ]
 SCHEMA = ("setting_id long, table_name string, source string, dest string, subfolder string, "
           "mode string, trim_to_pages string, version int")
