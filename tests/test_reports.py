@@ -117,3 +117,18 @@ def test_trim_savings_against_direct_trims(spark, data_dir):
             w[i] += v
     assert {f: [g.files, g.pages, g.pages_kept, g.bytes, g.copy_bytes]
             for f, g in got.items()} == dict(want)
+
+
+def test_quantile_rank_error_on_a_skewed_distribution(spark):
+    # page counts made up for the test: a heavy head of 1-page files and a long tail
+    df = spark.range(200_000).select(
+        F.concat(F.lit("id"), F.col("id").cast("string")).alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1))
+        .otherwise((F.col("id") * 7919 % 1200 + 1)).cast("int").alias("total_pages"))
+    values = sorted(r.total_pages for r in df.collect())
+    n = len(values)
+    for r in reports.approx_page_quantiles(df).collect():
+        k = math.ceil(r.quantile * n)
+        lo = values.index(r.total_pages) + 1
+        hi = n - values[::-1].index(r.total_pages)
+        assert lo - max(1, 0.01 * n) <= k <= hi + max(1, 0.01 * n)
