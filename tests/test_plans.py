@@ -64,3 +64,14 @@ def test_size_limit_keeps_large_files_out_of_the_reader(spark, sf):
     assert "PushedFilters: [IsNotNull(length), GreaterThan(length,1000)]" in p
     big_scan = [line for line in p.splitlines() if "GreaterThan(length,1000)" in line][0]
     assert "content" not in big_scan.split("ReadSchema:")[1]
+
+
+def test_aggregations_combine_before_the_shuffle(spark, sf):
+    for job in (q.folder_summary, q.current_versions, q.error_summary, q.top_requested_paths):
+        p = plan(job(spark, sf))
+        assert "partial_" in p, job.__name__
+
+
+def test_request_lookup_never_shuffles_the_listing_bytes(spark, sf):
+    p = plan(q.profile_requested_paths(spark, sf))
+    assert "content" not in p
