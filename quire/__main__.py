@@ -1,6 +1,6 @@
 """Command line: run the ingest or a one-off profile with spark-submit.
 
-    spark-submit --py-files quire.zip -m quire ingest \\
+    spark-submit --py-files quire.zip quire/__main__.py ingest \\
         --table pdf_inventory --table-path s3a://b/tables/pdf_inventory \\
         --checkpoint s3a://b/checkpoints/pdf_inventory --source s3a://b/landing \\
         --mode profile_and_trim --dest file:/mnt/trimmed --max-pages 10
