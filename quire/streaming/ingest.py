@@ -193,6 +193,10 @@ def start_ingest(spark: SparkSession, job: IngestJob, processing_time: str | Non
     (e.g. ``"10 seconds"``) it keeps taking new arrivals until stopped.
     """
     job.check()
+    _, physical = job.mounts.published_root(job.source)
+    fs, path = _fs(spark, physical)
+    if not fs.exists(path):
+        raise ValueError(f"source folder {job.source} does not exist")
     guard_settings(spark, job)
     writer = (ingest_rows(spark, job).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", job.versioned_checkpoint)

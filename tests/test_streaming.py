@@ -162,3 +162,11 @@ def test_same_name_in_two_folders_gives_two_copies(spark, workdir):
     for sub in ("a", "b"):
         with open(os.path.join(dest, sub, "x.pdf"), "rb") as fh:
             assert _pdf.count_pages(fh.read()) == 2
+
+
+def test_missing_source_folder_is_refused_before_any_job(spark, workdir):
+    job, _ = make_job(workdir)
+    gone = ing.IngestJob(**{**job.__dict__, "mounts": Mounts({LAND: os.path.join(workdir, "nowhere")})})
+    with pytest.raises(ValueError, match="does not exist"):
+        ing.start_ingest(spark, gone)
+    assert not os.path.exists(os.path.join(gone.versioned_checkpoint, ing.SETTINGS_FILE))
