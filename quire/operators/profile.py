@@ -26,7 +26,7 @@ from quire.functions.paths import file_id, flat_trimmed_path, is_pdf, trimmed_pa
 from quire.operators.joins import checked_broadcast
 from quire.operators.pdf_udfs import page_count, trim_pages
 from quire.operators.spread import spread_small_input
-from quire.schemas import MODES, NOT_PDF_ERROR, RESULT_COLUMNS, TOO_LARGE_PREFIX
+from quire.schemas import MODES, NOT_PDF_ERROR, RESULT_COLUMNS, TOO_LARGE_PREFIX, UNREADABLE_PREFIX
 from quire.session import materialize
 from quire.sinks.copies import commit_copies, stage_copies
 from quire.sources.storage import Mounts
@@ -70,7 +70,8 @@ def _parse_mask() -> Column:
 def _early_error(size_limit: int | None) -> Column:
     return (F.when(~F.col("_is_pdf"), F.lit(NOT_PDF_ERROR))
             .when(F.col("_too_big"),
-                  F.lit(f"{TOO_LARGE_PREFIX}: over the limit of {size_limit} bytes")))
+                  F.lit(f"{TOO_LARGE_PREFIX}: over the limit of {size_limit} bytes"))
+            .when(F.col("content").isNull(), F.lit(f"{UNREADABLE_PREFIX}: no content")))
 
 
 def profile(listing: DataFrame, size_limit: int | None = None,

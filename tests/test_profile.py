@@ -205,3 +205,9 @@ def test_encrypted_files_with_empty_password_open_on_request(spark):
     opened = prof.profile(listing(spark, rows), open_empty_password=True).collect()[0]
     assert plain.total_pages is None and plain.error.startswith("Unreadable PDF")
     assert opened.total_pages == 6 and opened.error is None
+
+
+def test_missing_bytes_are_an_error_not_a_silent_row(spark):
+    df = spark.createDataFrame([("file:/l/x.pdf", T0, 10, None)], LISTING_SCHEMA)
+    r = prof.profile(df).collect()[0]
+    assert r.total_pages is None and r.error.startswith("Unreadable PDF")
