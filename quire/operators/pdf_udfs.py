@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.schemas import UNREADABLE_PREFIX
+from quire.schemas import COPY_FAILED_PREFIX, UNREADABLE_PREFIX
 from quire.session import ship_package
 
 PAGE_COUNT_TYPE = T.StructType([
@@ -84,11 +84,16 @@ def _trim_array(content: pa.Array, max_pages: pa.Array, allow_encrypted: bool) -
             kept.append(k)
             errors.append(None)
         except Exception as exc:  # any malformed input becomes an error row
-            totals.append(None)
+            # a readable page tree whose kept pages reach a damaged object:
+            # the count stands, the copy fails
+            pages, err = _count_one(value, allow_encrypted)
+            totals.append(pages)
             copies.append(None)
             kept.append(None)
-            errors.append(_unreadable(exc if not isinstance(exc, RecursionError)
-                                      else ValueError("structure nested too deeply")))
+            if pages is not None:
+                errors.append(f"{COPY_FAILED_PREFIX}: {exc or type(exc).__name__}")
+            else:
+                errors.append(err)
     return pa.StructArray.from_arrays(
         [pa.array(totals, pa.int32()), pa.array(copies, pa.binary()),
          pa.array(kept, pa.int32()), pa.array(errors, pa.string())],

@@ -26,7 +26,14 @@ from quire.functions.paths import file_id, flat_trimmed_path, is_pdf, trimmed_pa
 from quire.operators.joins import checked_broadcast
 from quire.operators.pdf_udfs import page_count, trim_pages
 from quire.operators.spread import spread_small_input
-from quire.schemas import MODES, NOT_PDF_ERROR, RESULT_COLUMNS, TOO_LARGE_PREFIX, UNREADABLE_PREFIX
+from quire.schemas import (
+    COPY_FAILED_PREFIX,
+    MODES,
+    NOT_PDF_ERROR,
+    RESULT_COLUMNS,
+    TOO_LARGE_PREFIX,
+    UNREADABLE_PREFIX,
+)
 from quire.session import materialize
 from quire.sinks.copies import commit_copies, stage_copies
 from quire.sources.storage import Mounts
@@ -133,10 +140,14 @@ def trimmed_rows(listing: DataFrame, source_root: str, dest_root: str, max_pages
         "id", "modificationTime", "path",
         F.when(F.col("_is_pdf"), F.col("length").cast("bigint")).alias("size_bytes"),
         F.col("_t.total_pages").alias("total_pages"),
-        F.coalesce(_early_error(size_limit), F.col("_t.error")).alias("parse_error"),
+        F.coalesce(_early_error(size_limit),
+                   F.when(~F.col("_t.error").startswith(COPY_FAILED_PREFIX), F.col("_t.error")))
+        .alias("parse_error"),
         target.alias("target"),
         F.col("_t.copy").alias("copy"),
         F.col("_t.copy_pages").alias("copy_pages"),
+        F.when(F.col("_t.error").startswith(COPY_FAILED_PREFIX), F.col("_t.error"))
+        .alias("copy_error"),
     )
 
 

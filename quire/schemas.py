@@ -34,5 +34,6 @@ NOT_PDF_ERROR = "Path is not a PDF file."
 NOT_FOUND_PREFIX = "PDF not found: "
 UNREADABLE_PREFIX = "Unreadable PDF"
 TOO_LARGE_PREFIX = "File too large"
+COPY_FAILED_PREFIX = "Copy failed"
 
 MODES = ("profile", "profile_and_trim")

@@ -81,9 +81,15 @@ def _writer(mounts: Mounts, immediate: bool):
             targets = cols["target"].to_pylist()
             ids = cols["id"].to_pylist()
             copies = cols["copy"]
+            copy_errors = (cols["copy_error"].to_pylist() if "copy_error" in cols
+                           else [None] * len(targets))
             written, errors = [], []
             for i, target in enumerate(targets):
                 data = copies[i].as_py() if copies[i].is_valid else None
+                if data is None and copy_errors[i] is not None:
+                    written.append(False)  # the copy could not be built
+                    errors.append(copy_errors[i])
+                    continue
                 if data is None or target is None:
                     written.append(None if data is None else False)
                     errors.append(None if data is None else "Write failed: no target path")

@@ -211,3 +211,30 @@ def test_missing_bytes_are_an_error_not_a_silent_row(spark):
     df = spark.createDataFrame([("file:/l/x.pdf", T0, 10, None)], LISTING_SCHEMA)
     r = prof.profile(df).collect()[0]
     assert r.total_pages is None and r.error.startswith("Unreadable PDF")
+
+
+def test_damaged_object_of_a_kept_page_fails_the_copy_not_the_count(spark, workdir):
+    data = pdfs.flat(3)
+    # damage page 1's content stream dictionary (made up for the test)
+    at = data.index(b"11 0 obj")
+    broken = data[:at] + b"11 0 obj\n<< /Length" + b" ]]" + data[at + len(b"11 0 obj\n<< /Length"):]
+    rows = [("file:/land/x/broken.pdf", broken, None)]
+    out = prof.profile_and_trim(listing(spark, rows), "file:/land", "file:/out", 10,
+                                mounts=Mounts({"file:/out": os.path.join(workdir, "o")})).collect()[0]
+    base = prof.profile(listing(spark, rows)).collect()[0]
+    assert out.total_pages == base.total_pages == 3
+    assert out.trimmed is False and out.error.startswith("Copy failed")
+
+
+def test_copy_failures_are_reported_as_write_status(spark, workdir):
+    data = pdfs.flat(3)
+    at = data.index(b"11 0 obj")
+    # made-up damage to the first page's content stream dictionary
+    broken = data[:at] + b"11 0 obj\n<< /Length ]]" + data[at + len(b"11 0 obj\n<< /Length"):]
+    rows = [("file:/land/x/broken.pdf", broken, None), ("file:/land/x/ok.pdf", pdfs.flat(2), None)]
+    status = {r.path: r for r in prof.write_trimmed_files(
+        listing(spark, rows), "file:/land", "file:/out", 10,
+        mounts=Mounts({"file:/out": os.path.join(workdir, "o")})).collect()}
+    assert status["file:/land/x/ok.pdf"].written is True
+    assert status["file:/land/x/broken.pdf"].written is False
+    assert status["file:/land/x/broken.pdf"].error.startswith("Copy failed")
