@@ -66,3 +66,22 @@ def test_expressions_stay_native(spark):
     out = df.select(file_id(), normalize_path("path"), is_pdf("path"), file_size())
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_path_expressions_match_python_on_random_names(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    names = st.one_of(st.none(), st.text(max_size=30), st.sampled_from(
+        ["file:/a.pdf", "file:file:/x.PDF", " x.pdf", "x.pdf ", "é.Pdf", "FILE:/y.pdf", ".pdf", "pdf"]))
+
+    @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+    @given(st.lists(names, min_size=1, max_size=20))
+    def check(paths):
+        df = spark.createDataFrame([(p,) for p in paths], "path string")
+        got = [(r[0], r[1]) for r in df.select(normalize_path("path"), is_pdf("path")).collect()]
+        want = [(None if p is None else (p[5:] if p.startswith("file:") else p),
+                 p is not None and p[-4:].lower() == ".pdf") for p in paths]
+        assert got == want
+
+    check()
