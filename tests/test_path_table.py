@@ -102,3 +102,19 @@ def test_checked_broadcast_respects_row_and_byte_bounds(spark):
     assert small is not df and "broadcast" in small._jdf.queryExecution().logical().toString().lower()
     assert checked_broadcast(df, max_rows=99) is df
     assert checked_broadcast(df, max_bytes=50 * 168) is df
+
+
+def test_salted_lookup_equals_a_plain_join(spark):
+    import random
+    rng = random.Random(3)
+    # made-up keys: one hot key with a third of the rows, some keys without a lookup row
+    keys = ["hot"] * 600 + [f"k{rng.randrange(300)}" for _ in range(1200)] + [None] * 20
+    big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, key string")
+    lookup = spark.createDataFrame([("hot", -1)] + [(f"k{i}", i) for i in range(0, 300, 2)],
+                                   "key string, v long")
+    for how in ("left", "inner"):
+        salted = skew_safe_lookup(big, lookup, "key", how, hot_rows=50, salt_buckets=7,
+                                  broadcast_rows=10)
+        plain = big.join(lookup, "key", how)
+        rows = [sorted((r.id, r.key, r.v) for r in df.collect()) for df in (salted, plain)]
+        assert rows[0] == rows[1], how
