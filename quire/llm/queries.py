@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import byte_bpe, chat, exact_dedup, packing, token_counts, token_files
+from quire.llm import (byte_bpe, chat, exact_dedup, language_id, near_dedup, packing, token_counts,
+                       token_files, toxicity, vector_dedup)
 from quire.llm.tokenizing import read_definition
 from quire.session import scratch_path
 
@@ -75,3 +76,25 @@ def byte_level_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks, spark), 256).alias("decoded_sha256"))
+
+
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.93 or more, as links and components."""
+    return vector_dedup.link_vectors(_table(spark, tables, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that are nearly the same, as groups by the smallest id."""
+    return near_dedup.near_duplicates(_table(spark, tables, "documents"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, by a model of four fifths of them."""
+    docs = _table(spark, tables, "documents")
+    return language_id.identify_languages(docs, language_id.learn_languages(docs))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic every document is, by a model of four fifths of the labelled ones."""
+    docs = _table(spark, tables, "documents")
+    return toxicity.score_documents(docs, toxicity.learn_toxicity(docs, _table(spark, tables, "labels")))
