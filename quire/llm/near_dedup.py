@@ -31,8 +31,8 @@ from quire.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 10 bands of 4 draws find a pair of similarity 0.8 in 99.5 of 100 cases.
-BANDS, BAND_DRAWS = 10, 4
+#: 13 bands of 3 draws miss one in 10,000 pairs of similarity 0.8.
+BANDS, BAND_DRAWS = 13, 3
 #: A shingle of up to RARE documents has the weight 1, so that small groups of
 #: copies aren't held against themselves; one of every document keeps LEAST_WEIGHT.
 RARE, LEAST_WEIGHT = 10, 0.8
