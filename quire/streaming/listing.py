@@ -1,0 +1,118 @@
+"""The ingest of a stored listing: files arrive as rows of a Parquet folder.
+
+The listing has the columns of a binary-file scan plus ``row``, the order of
+arrival, and grows by new Parquet files.  Names, sizes and times are what the
+rows say, so empty files, long names and microseconds come through unchanged.
+
+Every micro-batch writes its result rows to a folder of its own and then
+records, in one commit beside the checkpoint, that folder and the paths taken.
+Only committed folders belong to the result.  A batch that is replayed after
+its commit does nothing; one that failed before it is simply written again.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from quire.operators.joins import checked_broadcast
+from quire.operators.profile import check_mode, check_trim_arguments, process_by_mode
+from quire.schemas import LISTING_SCHEMA, RESULT_COLUMNS, RESULT_SCHEMA
+from quire.session import materialize
+from quire.sources.storage import Mounts
+from quire.streaming.ingest import SettingsMismatch, _fs, _read_text, _write_text
+
+STORED_LISTING = T.StructType([*LISTING_SCHEMA.fields, T.StructField("row", T.LongType())])
+
+
+def stream_listing(spark: SparkSession, listing: str, parts_per_trigger: int | None = None) -> DataFrame:
+    """The rows of a stored listing as a stream, in the order its files arrived."""
+    reader = spark.readStream.schema(STORED_LISTING).option("maxFileAge", "36500d")
+    if parts_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", parts_per_trigger)
+    return reader.parquet(listing)
+
+
+@dataclass(frozen=True)
+class ListingIngest:
+    """An ingest from a stored listing into a result table; a path is taken
+    once, from its first row."""
+
+    listing: str
+    table_path: str
+    checkpoint: str
+    mode: str = "profile"
+    source: str | None = None
+    dest: str | None = None
+    max_pages: int = 10
+    mounts: Mounts = field(default_factory=Mounts)
+    parts_per_trigger: int | None = None  # listing files, not rows
+
+    def _commits(self, spark: SparkSession) -> list[str]:
+        fs, path = _fs(spark, f"{self.checkpoint}/commits")
+        if not fs.exists(path):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return [f"{self.checkpoint}/commits/{n}" for n in names
+                if fs.exists(_fs(spark, f"{self.checkpoint}/commits/{n}/_SUCCESS")[1])]
+
+    def _commit(self, name: str, paths: DataFrame, folder: str) -> None:
+        (paths.select("path", F.lit(folder).alias("folder"))
+         .write.parquet(f"{self.checkpoint}/commits/{name}-{uuid.uuid4().hex}"))
+
+    def adopt(self, rows: DataFrame) -> None:
+        """Begin with existing result rows, whose paths count as taken."""
+        folder = f"{self.table_path}/adopted-{uuid.uuid4().hex}"
+        rows.select(*RESULT_COLUMNS).write.parquet(folder)
+        self._commit("adopted", rows.select("path").distinct(), folder)
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        commits = self._commits(spark)
+        if any(c.rpartition("/")[2].startswith(f"{number}-") for c in commits):
+            return  # replayed
+        first = batch.groupBy("path").agg(F.min("row").alias("row"))
+        if commits:
+            first = first.join(spark.read.parquet(*commits).select("path"), "path", "left_anti")
+        first = materialize(first, "taken")  # settled on narrow rows, before any file is parsed
+        files = batch.join(checked_broadcast(first), ["path", "row"], "left_semi").select(*LISTING_SCHEMA.names)
+        folder = f"{self.table_path}/batch-{number}-{uuid.uuid4().hex}"
+        result = process_by_mode(files, self.mode, self.source, self.dest, self.max_pages, mounts=self.mounts)
+        result.select(*RESULT_COLUMNS).write.parquet(folder)
+        self._commit(str(number), first, folder)
+
+    def start(self, spark: SparkSession, processing_time: str | None = None) -> StreamingQuery:
+        """Start the ingest and return the running query.  It ends once every
+        row present is taken, or keeps running if ``processing_time`` is given."""
+        check_mode(self.mode)
+        settings = {"mode": self.mode}
+        if self.mode != "profile":
+            check_trim_arguments(self.source, self.dest, self.max_pages, None)
+            settings["max_pages"] = self.max_pages
+        stored = _read_text(spark, f"{self.checkpoint}/settings.json")
+        if stored is None:
+            _write_text(spark, f"{self.checkpoint}/settings.json", json.dumps(settings))
+        elif json.loads(stored) != settings:
+            raise SettingsMismatch(f"checkpoint {self.checkpoint} was started with {stored}")
+        writer = (stream_listing(spark, self.listing, self.parts_per_trigger).writeStream
+                  .foreachBatch(self._take).option("checkpointLocation", f"{self.checkpoint}/stream"))
+        if processing_time:
+            return writer.trigger(processingTime=processing_time).start()
+        return writer.trigger(availableNow=True).start()
+
+    def run(self, spark: SparkSession) -> None:
+        self.start(spark).awaitTermination()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The committed rows of the result table."""
+        commits = self._commits(spark)
+        folders = [r.folder for r in spark.read.parquet(*commits).select("folder").distinct().collect()] if commits else []
+        if not folders:
+            return spark.createDataFrame([], RESULT_SCHEMA)
+        return spark.read.schema(RESULT_SCHEMA).parquet(*folders).select(*RESULT_COLUMNS)
