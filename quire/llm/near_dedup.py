@@ -225,10 +225,10 @@ def _candidates(bags: DataFrame, similarity: float) -> DataFrame:
     small = rows.where(F.col("size") <= SMALL_BUCKET)
     other = small.select("band", F.col("bag").alias("b"), F.col("draws").alias("draws_b"))
     pairs = small.select("band", F.col("bag").alias("a"), "draws").join(other, "band").where("a < b")
-    # members of a large bucket meet the first of those that share one more draw, for three draws
+    # members of a large bucket meet the first of those that share one more draw, for eight draws
     large = rows.where(F.col("size") > SMALL_BUCKET).select(
         "bag", "draws", F.explode(F.expr(
-            "transform(sequence(0, size(draws) - 1, 13), i -> xxhash64(band, i, draws[i]))")).alias("band"))
+            "transform(sequence(0, size(draws) - 1, 5), i -> xxhash64(band, i, draws[i]))")).alias("band"))
     leaders = large.groupBy("band").agg(F.min(F.struct("bag", "draws")).alias("leader")).select(
         "band", F.col("leader.bag").alias("a"), F.col("leader.draws").alias("draws_a"))
     led = large.join(leaders, "band").where("a < bag").select(
