@@ -8,13 +8,14 @@ pieces in a cache of its own and encodes only those it has never met.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.tokenizing import WordwiseEncoder, pieces
+from quire.llm.tokenizing import WordwiseEncoder, pieces, portions
 from quire.session import ship_package
 
 
@@ -42,7 +43,10 @@ class TokenCounter:
         self.frequent, self.limit = frequent, cached_pieces
         self.lengths = dict(frequent)
 
-    def count(self, texts: list[str]) -> list[int]:
+    def count(self, texts: Iterable[str]) -> list[int]:
+        return [n for some in portions(texts) for n in self._count(some)]
+
+    def _count(self, texts: list[str]) -> list[int]:
         cut = [pieces(t) for t in texts]
         if len(self.lengths) > self.limit:
             self.lengths = dict(self.frequent)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -25,6 +25,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+PORTION = 1_500_000
+
 # A space between two characters that aren't white space.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _RUN = re.compile(r"\s\s")
@@ -48,6 +50,20 @@ def pieces(text: str) -> list[str]:
     return _CUT.split(text) if _RUN.search(text) else text.split(" ")
 
 
+def portions(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Texts in lists of about PORTION characters, since a text cut into pieces
+    takes many times its size."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= PORTION:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 class WordwiseEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
@@ -55,7 +71,7 @@ class WordwiseEncoder:
     are known, the worker forgets them all and starts over.
     """
 
-    def __init__(self, definition: str, cached_pieces: int = 600_000):
+    def __init__(self, definition: str, cached_pieces: int = 500_000):
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         self.word_ends = spec["model"].get("end_of_word_suffix") == "</w>"
@@ -71,6 +87,9 @@ class WordwiseEncoder:
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
+        return [ids for some in portions(texts) for ids in self._encode(some)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [pieces(t) for t in texts]
         self.learn({p for c in cut for p in c[1:]})
         first = self._whole({c[0] for c in cut}, "")
