@@ -36,7 +36,7 @@ BANDS, BAND_DRAWS = 13, 3
 #: A shingle of up to RARE documents has the weight 1, so that small groups of
 #: copies aren't held against themselves; one of every document keeps LEAST_WEIGHT.
 RARE, LEAST_WEIGHT = 10, 0.8
-#: All pairs of a band's bucket are compared up to this size; larger ones by their leaders.
+#: All pairs of a band's bucket are compared up to this size; larger ones are split by more draws.
 SMALL_BUCKET = 32
 FREQUENCY_SLOTS = 1 << 20
 # Text handled at a time, in bytes, and documents, which have to fit into _DOC_BITS.
@@ -216,29 +216,67 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
                                  " draws array<smallint>")
 
 
-def _candidates(bags: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of bags that agree in a band and, by their draws, may
-    be similar enough."""
-    rows = bags.select("bag", "draws", F.explode("bands").alias("band"))
-    sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    rows = materialize(rows.join(sizes, "band"), "band-members")
-    small = rows.where(F.col("size") <= SMALL_BUCKET)
-    other = small.select("band", F.col("bag").alias("b"), F.col("draws").alias("draws_b"))
-    pairs = small.select("band", F.col("bag").alias("a"), "draws").join(other, "band").where("a < b")
-    # members of a large bucket meet the first of those that share one more draw, for eight draws
-    large = rows.where(F.col("size") > SMALL_BUCKET).select(
-        "bag", "draws", F.explode(F.expr(
-            "transform(sequence(0, size(draws) - 1, 5), i -> xxhash64(band, i, draws[i]))")).alias("band"))
-    leaders = large.groupBy("band").agg(F.min(F.struct("bag", "draws")).alias("leader")).select(
-        "band", F.col("leader.bag").alias("a"), F.col("leader.draws").alias("draws_a"))
-    led = large.join(leaders, "band").where("a < bag").select(
-        "band", "a", F.col("draws_a").alias("draws"), F.col("bag").alias("b"), F.col("draws").alias("draws_b"))
-    agreed = F.size(F.filter(F.zip_with("draws", "draws_b", lambda x, y: x == y), lambda same: same))
+def _candidates(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different components that share a bucket and, by
+    their draws, may be similar enough: all of a small bucket, and the first
+    member of a large one with every other.  ``members`` has ``band``, ``bag``,
+    ``draws`` and ``component``."""
+    buckets = members.groupBy("band").agg(
+        F.count(F.lit(1)).alias("size"), F.min(F.struct("bag", "draws", "component")).alias("leader"),
+        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    small, large = buckets.where(F.col("size") <= SMALL_BUCKET), buckets.where(F.col("size") > SMALL_BUCKET)
+    rows = members.join(small.select("band"), "band", "left_semi")
+    pairs = rows.alias("x").join(rows.alias("y"), "band").where("x.bag < y.bag AND x.component != y.component").select(
+        F.col("x.bag").alias("a"), F.col("y.bag").alias("b"), F.col("x.draws").alias("p"), F.col("y.draws").alias("q"))
+    led = members.join(large.select("band", "leader"), "band").where("component != leader.component").select(
+        F.col("leader.bag").alias("a"), F.col("bag").alias("b"), F.col("leader.draws").alias("p"), F.col("draws").alias("q"))
+    agreed = F.size(F.filter(F.zip_with("p", "q", lambda x, y: x == y), lambda same: same))
     # the share of equal draws strays by 0.06 from the similarity; 0.25 below it is over 3 times that
     enough = agreed >= (similarity - 0.25) * BANDS * BAND_DRAWS
     return pairs.unionByName(led).where(enough).select("a", "b").distinct()
 
 
+def _groups(signed: DataFrame, weights, similarity: float) -> DataFrame:
+    """The component (``node``, ``component``) of every bag that is similar to another.
+
+    Members of a large bucket first meet its leader.  While such a bucket holds
+    several components, it is split by one more draw, another each time, and the
+    components in each part are compared in the same way.  A group of copies is
+    one component after the first comparison and costs nothing from then on.
+    """
+    bags = signed.select("bag", "bands", "draws").dropDuplicates(["bag"])
+    rows = bags.select("bag", "draws", F.explode("bands").alias("band"), F.col("bag").alias("component"))
+    sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = materialize(rows.join(sizes, "band"), "band-members")
+    wanted = members.select("bag").distinct()
+    stored = materialize(signed.select("bag", "shingles").join(wanted, "bag", "left_semi")
+                         .groupBy("bag").agg(F.first("shingles").alias("shingles")), "shingles")
+
+    @F.pandas_udf("double")
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([weighted_jaccard(x, y, weights.value) for x, y in zip(a, b)], dtype=float)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs, "candidates")
+        return materialize(pairs.join(stored.toDF("a", "x"), "a").join(stored.toDF("b", "y"), "b")
+                           .where(similar("x", "y") >= similarity).select("a", "b"), "similar")
+
+    found = components(linked(_candidates(members.drop("size"), similarity)))
+    large = members.where(F.col("size") > SMALL_BUCKET).select("band", "bag", "draws")
+    for k in range(0, BANDS * BAND_DRAWS, 5):
+        named = large.join(found.toDF("bag", "component"), "bag", "left").withColumn(
+            "component", F.coalesce("component", "bag"))
+        several = named.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        named = materialize(named.join(several.where("least < most"), "band", "left_semi"), "unsettled")
+        if named.isEmpty():
+            break
+        large = named.drop("component")
+        more = linked(_candidates(named.withColumn("band", F.xxhash64("band", F.lit(k), F.col("draws")[k])), similarity))
+        if not more.isEmpty():
+            found = components(found.toDF("a", "b").unionByName(more))
+    return found
+
+
 def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``group_id`` (the smallest id among the
@@ -257,19 +295,7 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, id_colum
     weights = spark.sparkContext.broadcast(shingle_weights(rows))
     signed = materialize(_signatures(rows, weights), "signatures")
     first = signed.groupBy("bag").agg(F.min("id").alias("least"))
-    bags = signed.select("bag", "bands", "draws").dropDuplicates(["bag"])
-    pairs = materialize(_candidates(bags, similarity), "candidates")
-
-    @F.pandas_udf("double")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([weighted_jaccard(x, y, weights.value) for x, y in zip(a, b)], dtype=float)
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("bag")).distinct()
-    stored = materialize(signed.select("bag", "shingles").join(wanted, "bag", "left_semi")
-                         .groupBy("bag").agg(F.first("shingles").alias("shingles")), "shingles")
-    links = (pairs.join(stored.toDF("a", "x"), "a").join(stored.toDF("b", "y"), "b")
-             .where(similar("x", "y") >= similarity).select("a", "b"))
-    roots = components(links).toDF("bag", "component")
+    roots = _groups(signed, weights, similarity).toDF("bag", "component")
     facts = first.join(roots, "bag", "left").withColumn("component", F.coalesce("component", "bag"))
     least = facts.groupBy("component").agg(F.min("least").alias("group_id"))
     facts = materialize(facts.join(least, "component").select("bag", "group_id"), "groups")
