@@ -72,6 +72,20 @@ def test_families_are_found(spark, groups):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_copies_among_many_texts_with_a_common_passage(spark):
+    """Made-up documents in pairs; all share two thirds of their words, so that
+    their buckets are large and hold many groups."""
+    rng = random.Random(9)
+    common, rows = " ".join(f"c{i}" for i in range(200)), []
+    for _ in range(150):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        rows.append((len(rows), f"{common} {' '.join(own)}"))
+        rows.append((len(rows), f"{common} {' '.join(own[:-3])} {len(rows)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_empty(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(none).count() == 0
