@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Largest estimated size a broadcast side may have.
 DEFAULT_BROADCAST_BYTES = 64 << 20
-# A key with more rows than this on the large side is salted.
+# A key with more rows than this on the large side is salted ...
 DEFAULT_HOT_ROWS = 100_000
-# At most this many hot keys are salted (a bounded broadcast).
+# ... if it also holds more than one in so many of all rows; fewer keys than
+# this can, which bounds the broadcast of hot keys.
 DEFAULT_MAX_HOT_KEYS = 10_000
 # Buckets a hot key's rows are spread over.
 DEFAULT_SALT_BUCKETS = 64
@@ -65,22 +66,21 @@ def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "le
     A lookup side under ``broadcast_rows`` is broadcast and no row moves.
     Otherwise hot keys are salted: each hot row gets a salt derived from its
     own values (stable across task retries) and the hot keys' lookup rows are
-    replicated once per salt.
+    replicated once per salt.  Rows with a null key match nothing and are
+    spread in the same way.
     """
     small = checked_broadcast(lookup, broadcast_rows)
     if small is not lookup:
         return big.join(small, key, how)
 
     counts = big.groupBy(key).count()
-    hot = (counts.where(F.col("count") > hot_rows)
-           .orderBy(F.col("count").desc())
-           .limit(max_hot_keys)
-           .select(key, F.lit(salt_buckets).alias("_salts")))
-    hot = F.broadcast(hot)
+    least = max(hot_rows, big.count() // max_hot_keys)
+    hot = F.broadcast(counts.where((F.col("count") > least) & F.col(key).isNotNull())
+                      .select(key, F.lit(salt_buckets).alias("_salts")))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_salts").isNotNull(),
-                                              F.pmod(row_hash, F.col("_salts")))
+                  .withColumn("_salt", F.when(F.col("_salts").isNotNull() | F.col(key).isNull(),
+                                              F.pmod(row_hash, F.lit(salt_buckets)))
                               .otherwise(F.lit(0).cast("bigint")))
                   .drop("_salts"))
     salted_lookup = (lookup.join(hot, key, "left")

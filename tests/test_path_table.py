@@ -95,6 +95,13 @@ def test_skew_safe_lookup_salts_hot_keys(spark):
     assert "_salt" in plan
 
 
+def test_skew_safe_lookup_spreads_null_keys(spark):
+    big = spark.createDataFrame([(i, None if i % 3 else i % 4) for i in range(3000)], "id long, key long")
+    lookup = spark.createDataFrame([(None, -1)] + [(i, i) for i in range(20)], "key long, v long")
+    out = skew_safe_lookup(big, lookup, "key", hot_rows=100, salt_buckets=8, broadcast_rows=10)
+    assert {(r.id, r.v) for r in out.collect()} == {(i, None if i % 3 else i % 4) for i in range(3000)}
+
+
 def test_checked_broadcast_respects_row_and_byte_bounds(spark):
     from quire.operators.joins import checked_broadcast
     df = spark.range(100).selectExpr("id", "repeat('x', 10) AS s")
