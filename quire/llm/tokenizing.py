@@ -30,8 +30,10 @@ PORTION = 1_500_000
 # A space between two characters that aren't white space.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _RUN = re.compile(r"\s\s")
-# Letters that stay one pre-token and don't combine with their neighbours.
-_PLAIN = re.compile(r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)$", re.MULTILINE)
+# Letters that stay one pre-token and don't combine with their neighbours, and
+# the marks behind them, which are another; or else any line.
+_PLAIN = re.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)|.*)$", re.MULTILINE)
+_NOT_ASCII = re.compile(r"[^\x00-\x7f]+")
 # Bytes that the byte-level alphabet shows as themselves; the others follow from 256 on.
 _SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
@@ -68,10 +70,10 @@ class WordwiseEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
     ``cached_pieces`` bounds the memory: when more distinct pieces than that
-    are known, the worker forgets them all and starts over.
+    are known, the worker forgets all but those it needs next.
     """
 
-    def __init__(self, definition: str, cached_pieces: int = 500_000):
+    def __init__(self, definition: str, cached_pieces: int = 150_000):
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         self.word_ends = spec["model"].get("end_of_word_suffix") == "</w>"
@@ -99,7 +101,7 @@ class WordwiseEncoder:
     def learn(self, wanted: set[str]) -> None:
         """Have the ids of all ``wanted`` pieces, each with a space in front, in ``known``."""
         if len(self.known) > self.limit:
-            self.known = {}
+            self.known = {p: self.known[p] for p in wanted.intersection(self.known)}
         if len(self.words) > self.limit:
             self.words = {}
         self._learn(wanted.difference(self.known))
@@ -110,14 +112,18 @@ class WordwiseEncoder:
         return {t: np.array(e.ids, dtype="<u4").tobytes() for t, e in zip(texts, found)}
 
     def _learn(self, unseen: set[str]) -> None:
-        found = _PLAIN.findall("\n".join(p for p in unseen if "\n" not in p))
-        self.known.update(self._whole(unseen.difference([w + t for w, t in found]), " "))
-        forms = [w.lower() for w, _ in found] if self.word_ends else [w for w, _ in found]
-        self._learn_words(set(forms).difference(self.words))
-        ends = self._whole({t for _, t in found}, "")
+        lines = [p for p in unseen if "\n" not in p]
+        parts = _PLAIN.findall("\n".join(lines)) if lines else []
+        others = [p for p, (word, _) in zip(lines, parts) if not word]
+        if len(lines) < len(unseen):
+            others += [p for p in unseen if "\n" in p]
+        forms = [w.lower() for w, _ in parts] if self.word_ends else [w for w, _ in parts]
+        self._learn_words(set(forms).difference(self.words, ("",)))
+        ends = self._whole({t for _, t in parts}, "")
         words = self.words
-        self.known.update({w + t: words[form] + ends[t] if t else words[form]
-                           for (w, t), form in zip(found, forms)})
+        self.known.update({p: words[form] + ends[t] if t else words[form]
+                           for p, (_, t), form in zip(lines, parts, forms) if form})
+        self.known.update(self._whole(others, " "))
 
     def _learn_words(self, words: set[str]) -> None:
         """Encode words of plain letters in one call and part the ids again
@@ -125,7 +131,8 @@ class WordwiseEncoder:
         if not words:
             return
         ordered = list(words)
-        line = " ".join(ordered).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        line = _NOT_ASCII.sub(lambda m: m[0].encode().decode("latin-1").translate(_BYTE_LETTERS),
+                              " ".join(ordered))
         if not self.word_ends:
             line = "Ġ" + line.replace(" ", " Ġ")
         ids = np.array(self.words_only.encode_batch_fast([line], add_special_tokens=False)[0].ids,
