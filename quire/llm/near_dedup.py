@@ -36,8 +36,11 @@ BANDS, BAND_DRAWS = 13, 3
 #: A shingle of up to RARE documents has the weight 1, so that small groups of
 #: copies aren't held against themselves; one of every document keeps LEAST_WEIGHT.
 RARE, LEAST_WEIGHT = 10, 0.8
-#: All pairs of a band's bucket are compared up to this size; larger ones are split by more draws.
-SMALL_BUCKET = 32
+#: All pairs of a band's bucket are compared at once up to this size; members of
+#: larger ones first meet LEADERS leaders, then whatever they aren't connected with.
+SMALL_BUCKET, LEADERS = 32, 3
+#: Texts and bytes of shingles in a block of a large bucket, on average.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20
 FREQUENCY_SLOTS = 1 << 20
 # Text handled at a time, in bytes, and documents, which have to fit into _DOC_BITS.
 _SLICE_BYTES, _DOC_BITS = 1 << 17, 12
@@ -216,13 +219,14 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
                                  " draws array<smallint>")
 
 
-def _candidates(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different components that share a bucket and, by
-    their draws, may be similar enough: all of a small bucket, and the first
-    member of a large one with every other.  ``members`` has ``band``, ``bag``,
-    ``draws`` and ``component``."""
+def _candidates(members: DataFrame, similarity: float, turn: int = 0) -> DataFrame:
+    """Pairs ``a`` and ``b`` of different components that share a bucket and, by
+    their draws, may be similar enough: all of a small bucket, and one member of
+    a large one, another each ``turn``, with every other.  ``members`` has
+    ``band``, ``bag``, ``draws`` and ``component``."""
+    order = F.xxhash64("bag", F.lit(turn)).alias("order")
     buckets = members.groupBy("band").agg(
-        F.count(F.lit(1)).alias("size"), F.min(F.struct("bag", "draws", "component")).alias("leader"),
+        F.count(F.lit(1)).alias("size"), F.min(F.struct(order, "bag", "draws", "component")).alias("leader"),
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     small, large = buckets.where(F.col("size") <= SMALL_BUCKET), buckets.where(F.col("size") > SMALL_BUCKET)
     rows = members.join(small.select("band"), "band", "left_semi")
@@ -236,16 +240,101 @@ def _candidates(members: DataFrame, similarity: float) -> DataFrame:
     return pairs.unionByName(led).where(enough).select("a", "b").distinct()
 
 
+class _Block:
+    """Bags given as in ``weighted_jaccard``, to compare one with many at a time."""
+
+    def __init__(self, bags: list[bytes], weights: np.ndarray):
+        self.sizes = np.array([len(bag) // 4 for bag in bags])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        hashes = np.frombuffer(b"".join(bags), "<u4")
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        new[self.begins] = True
+        at = np.arange(len(hashes))
+        repeat = at - np.maximum.accumulate(np.where(new, at, 0))
+        # the second of two equal shingles is another element than the first
+        names, self.elements = np.unique(hashes.astype(np.uint64) << np.uint64(32) | repeat.astype(np.uint64),
+                                         return_inverse=True)
+        self.weights = weights[hashes % len(weights)]
+        self.totals = np.add.reduceat(self.weights, self.begins)
+        self.held = np.zeros(len(names))
+
+    def similarities(self, one: int, many: np.ndarray) -> np.ndarray:
+        own = slice(self.begins[one], self.begins[one] + self.sizes[one])
+        self.held[self.elements[own]] = self.weights[own]
+        sizes = self.sizes[many]
+        begins = np.cumsum(sizes) - sizes
+        at = np.repeat(self.begins[many] - begins, sizes) + np.arange(sizes.sum())
+        shared = np.add.reduceat(self.held[self.elements[at]], begins)
+        self.held[self.elements[own]] = 0
+        return shared / (self.totals[one] + self.totals[many] - shared)
+
+
+def _block_links(members: DataFrame, stored: DataFrame, weights, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between components that hold similar members of one bucket.
+
+    Every member outside a bucket's largest component meets all members of other
+    components, block against block.  A task returns only links that connect
+    what it hasn't connected yet, so there are fewer of them than members.
+    ``members`` is as for ``_candidates``, with the ``bytes`` of the shingles.
+    """
+    parts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    buckets = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                        F.sum("n").alias("n"), F.max("n").alias("most"), F.sum("bytes").alias("bytes"))
+    blocks = F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)
+    buckets = buckets.select("band", "main", F.ceil(blocks).alias("all_blocks"),
+                             F.ceil(blocks * (1 - F.col("most") / F.col("n"))).alias("own_blocks"))
+    rows = members.join(buckets, "band").join(stored, "bag").withColumn("apart", F.col("component") != F.col("main"))
+    columns = ["band", "bag", "component", "draws", "shingles", "apart"]
+    own = rows.where("apart").select(*columns, F.lit(True).alias("own"), F.pmod(F.xxhash64("bag"), "own_blocks").alias("i"),
+                                     F.explode(F.expr("sequence(0L, all_blocks - 1)")).alias("j"))
+    other = rows.select(*columns, F.lit(False).alias("own"), F.explode(F.expr("sequence(0L, own_blocks - 1)")).alias("i"),
+                        F.pmod(F.xxhash64("bag"), "all_blocks").alias("j"))
+
+    def join(group: pa.Table) -> pa.Table:
+        mine, apart = group["own"].to_numpy(), group["apart"].to_numpy()
+        bags, component = group["bag"].to_numpy(), group["component"].to_numpy()
+        a, b = np.flatnonzero(mine), np.flatnonzero(~mine)
+        links: list[tuple[int, int]] = []
+        if len(a) and len(b):
+            draws = pc.list_flatten(group["draws"]).to_numpy().reshape(len(bags), -1).T
+            # the share of equal draws is this far below the similarity once in a million times
+            enough = (similarity - 0.35) * len(draws)
+            block = _Block(group["shingles"].to_pylist(), weights.value)
+            root = np.unique(component, return_inverse=True)[1]  # of the part of the graph that this task has seen
+            part = root.copy()
+            root = np.arange(root.max() + 1)
+            for at in range(0, len(a), 250):
+                some = a[at:at + 250]
+                agreed = np.zeros((len(some), len(b)), np.int16)
+                for draw in draws:
+                    agreed += draw[some][:, None] == draw[b]
+                # two members that are both apart meet twice
+                agreed[apart[b] & (bags[some][:, None] >= bags[b])] = -1
+                for one, equal in zip(some, agreed):
+                    likely = np.flatnonzero(equal >= enough)
+                    left, step = b[likely[np.argsort(-equal[likely])]], 8
+                    while len(left := left[root[part[left]] != root[part[one]]]):
+                        now, left = left[:step], left[step:]
+                        for near in now[block.similarities(one, now) >= similarity]:
+                            if root[part[near]] != root[part[one]]:
+                                root[root == root[part[near]]] = root[part[one]]
+                                links.append((component[one], component[near]))
+                        step *= 4
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return own.unionByName(other).groupBy("band", "i", "j").applyInArrow(join, "a long, b long")
+
+
 def _groups(signed: DataFrame, weights, similarity: float) -> DataFrame:
     """The component (``node``, ``component``) of every bag that is similar to another.
 
-    Members of a large bucket first meet its leader.  While such a bucket holds
-    several components, it is split by one more draw, another each time, and the
-    components in each part are compared in the same way.  A group of copies is
-    one component after the first comparison and costs nothing from then on.
+    Members of a large bucket first meet a few leaders, which mostly makes a
+    group of copies one component at little cost.  In buckets that still hold
+    several components, all members of different components are compared.
     """
-    bags = signed.select("bag", "bands", "draws").dropDuplicates(["bag"])
-    rows = bags.select("bag", "draws", F.explode("bands").alias("band"), F.col("bag").alias("component"))
+    bags = signed.select("bag", "bands", "draws", F.octet_length("shingles").alias("bytes")).dropDuplicates(["bag"])
+    rows = bags.select("bag", "draws", "bytes", F.explode("bands").alias("band"), F.col("bag").alias("component"))
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(rows.join(sizes, "band"), "band-members")
     wanted = members.select("bag").distinct()
@@ -261,9 +350,9 @@ def _groups(signed: DataFrame, weights, similarity: float) -> DataFrame:
         return materialize(pairs.join(stored.toDF("a", "x"), "a").join(stored.toDF("b", "y"), "b")
                            .where(similar("x", "y") >= similarity).select("a", "b"), "similar")
 
-    found = components(linked(_candidates(members.drop("size"), similarity)))
-    large = members.where(F.col("size") > SMALL_BUCKET).select("band", "bag", "draws")
-    for k in range(0, BANDS * BAND_DRAWS, 5):
+    found = components(linked(_candidates(members.drop("size", "bytes"), similarity)))
+    large = members.where(F.col("size") > SMALL_BUCKET).select("band", "bag", "draws", "bytes")
+    for turn in range(1, LEADERS + 1):
         named = large.join(found.toDF("bag", "component"), "bag", "left").withColumn(
             "component", F.coalesce("component", "bag"))
         several = named.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
@@ -271,7 +360,10 @@ def _groups(signed: DataFrame, weights, similarity: float) -> DataFrame:
         if named.isEmpty():
             break
         large = named.drop("component")
-        more = linked(_candidates(named.withColumn("band", F.xxhash64("band", F.lit(k), F.col("draws")[k])), similarity))
+        if turn < LEADERS:
+            more = linked(_candidates(named, similarity, turn))
+        else:
+            more = materialize(_block_links(named, stored, weights, similarity), "block-links")
         if not more.isEmpty():
             found = components(found.toDF("a", "b").unionByName(more))
     return found

@@ -86,6 +86,34 @@ def test_copies_among_many_texts_with_a_common_passage(spark):
     assert found == {i: i - i % 2 for i in range(len(rows))}
 
 
+def test_large_family_against_all_pairs(spark):
+    """Made-up copies of one text with three to six edits, similar to some of the
+    others but not to most, and a few with more edits."""
+    rng, rows = random.Random(4), []
+    base = [f"w{i}" for i in range(400)]
+    for i in range(1200):
+        words = list(base)
+        for at in rng.sample(range(400), rng.choice([3, 4, 5, 6] * 5 + [12])):
+            words[at] = f"edit{rng.randrange(10**9)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    weights = near_dedup.shingle_weights(docs)
+    doc, hashes = (np.concatenate(parts) for parts in zip(*(
+        (at + d, h) for at, d, h in near_dedup.shingles(pa.array([text for _, text in rows])))))
+    names, column = np.unique(hashes, return_inverse=True)
+    holds = np.zeros((len(rows), len(names)), np.float32)
+    holds[doc, column] = 1
+    weighted = holds * weights[(names % np.uint64(len(weights))).astype(int)].astype(np.float32)
+    shared, total = weighted @ holds.T, weighted.sum(axis=1)
+    similar = shared / (total[:, None] + total - shared) >= near_dedup.SIMILARITY
+    group = np.arange(len(rows))
+    while (least := np.where(similar, group, len(rows)).min(axis=1)).tolist() != group.tolist():
+        group = least
+    assert 1 < len(set(group.tolist())) < len(rows)
+    found = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(group.tolist()))
+
+
 def test_empty(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(none).count() == 0
