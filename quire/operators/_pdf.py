@@ -29,12 +29,6 @@ import zlib
 
 __all__ = ["PdfError", "count_pages", "trim", "Document"]
 
-# Upper bound on the bytes one decompressed cross-reference or object stream
-# may expand to; guards against decompression bombs.
-MAX_INFLATE = 64 * 1024 * 1024
-# Deepest page tree and object nesting accepted before the file is refused.
-MAX_DEPTH = 256
-
 
 class PdfError(Exception):
     """The bytes are not a PDF this routine can read."""
@@ -190,8 +184,6 @@ def parse_object(buf: bytes, pos: int, depth: int = 0):
                 raw = _hex_name_re.sub(lambda h: bytes([int(h.group(1), 16)]), raw)
             value = Name(raw.decode("latin-1"))
         elif kind == "dopen" or kind == "aopen":
-            if len(stack) >= MAX_DEPTH:
-                raise PdfError("objects nested too deeply")
             stack.append([{}, None] if kind == "dopen" else [[]])
             continue
         elif kind == "dclose":
@@ -229,13 +221,13 @@ def parse_object(buf: bytes, pos: int, depth: int = 0):
 # --------------------------------------------------------------------------
 # stream filters
 
-def _inflate(data: bytes) -> bytes:
+def _inflate(data: bytes, limit: int | None) -> bytes:
     d = zlib.decompressobj()
     try:
-        out = d.decompress(data, MAX_INFLATE)
+        out = d.decompress(data, limit or 0)
     except zlib.error as e:
         raise PdfError(f"bad compressed stream ({e})") from None
-    if d.unconsumed_tail:
+    if limit and d.unconsumed_tail:
         raise PdfError("compressed stream expands beyond the limit")
     return out
 
@@ -304,7 +296,7 @@ def _decode(stream: Stream, doc: "Document") -> bytes:
     for f, p in zip(filters, parms + [None] * (len(filters) - len(parms))):
         p = doc.resolve(p)
         if f in ("FlateDecode", "Fl"):
-            data = _unpredict(_inflate(data), p or {})
+            data = _unpredict(_inflate(data, doc.max_inflate), p or {})
         elif f in ("ASCIIHexDecode", "AHx"):
             digits = re.sub(rb"[^0-9A-Fa-f]", b"", data.split(b">")[0])
             data = bytes.fromhex((digits + b"0" * (len(digits) % 2)).decode("ascii"))
@@ -502,9 +494,14 @@ class _Decryptor:
 # document
 
 class Document:
-    """Random access to the objects of one PDF's newest revision."""
+    """Random access to the objects of one PDF's newest revision.
+
+    ``max_inflate`` refuses files with a cross-reference or object stream that
+    expands to more bytes; without it, streams of any size are read.
+    """
 
-    def __init__(self, data: bytes, allow_encrypted: bool = False):
+    def __init__(self, data: bytes, allow_encrypted: bool = False, max_inflate: int | None = None):
+        self.max_inflate = max_inflate
         if not data:
             raise PdfError("empty file")
         self.buf = bytes(data)
@@ -800,11 +797,12 @@ class Document:
         data, pos = self._objstm_offset(entry[1], entry[2], num)
         return _LEAF_RE.match(data, pos) is not None
 
-    def resolve(self, obj, depth: int = 0):
+    def resolve(self, obj):
+        passed = set()
         while isinstance(obj, Ref):
-            depth += 1
-            if depth > MAX_DEPTH:
-                raise PdfError("reference chain too long")
+            if obj.num in passed:
+                raise PdfError("cyclic reference")
+            passed.add(obj.num)
             obj = self.get(obj.num)
         return obj
 
@@ -840,9 +838,9 @@ class Document:
                     raise PdfError("page tree node reached twice")
                 seen.add(key)
 
-        def walk(ref, node, inherited, depth):
-            if depth > MAX_DEPTH:
-                raise PdfError("page tree too deep")
+        below: list[tuple] = []  # nodes from the root down: number, kids still to come, attributes
+
+        def enter(ref, node, inherited):
             key = ref.num if isinstance(ref, Ref) else None
             visit(key)
             kids = self.resolve(node.get("Kids"))
@@ -856,24 +854,30 @@ class Document:
                         inh[k] = node[k]
                 if key is not None:
                     on_path.add(key)
-                for kid in kids:
-                    if (dicts_for is not None and len(out) >= dicts_for
-                            and isinstance(kid, Ref) and self.is_plain_leaf(kid.num)):
-                        visit(kid.num)
-                        out.append((kid.num, None, None))
-                        continue
-                    child = self.resolve(kid)
-                    if child is None:
-                        continue
-                    if not isinstance(child, dict):
-                        raise PdfError("page tree node is not a dictionary")
-                    walk(kid, child, inh, depth + 1)
-                if key is not None:
-                    on_path.discard(key)
+                below.append((key, iter(kids), inh))
             else:
                 out.append((key, node, inherited))
 
-        walk(root_ref, root, {}, 0)
+        enter(root_ref, root, {})
+        while below:
+            key, kids, inh = below[-1]
+            for kid in kids:
+                if (dicts_for is not None and len(out) >= dicts_for
+                        and isinstance(kid, Ref) and self.is_plain_leaf(kid.num)):
+                    visit(kid.num)
+                    out.append((kid.num, None, None))
+                    continue
+                child = self.resolve(kid)
+                if child is None:
+                    continue
+                if not isinstance(child, dict):
+                    raise PdfError("page tree node is not a dictionary")
+                enter(kid, child, inh)
+                if below[-1][1] is not kids:
+                    break  # its kids come first
+            else:
+                below.pop()
+                on_path.discard(key)
         return out, seen
 
     def pages(self):
@@ -881,9 +885,9 @@ class Document:
         return self.walk_pages()[0]
 
 
-def count_pages(data: bytes, allow_encrypted: bool = False) -> int:
+def count_pages(data: bytes, allow_encrypted: bool = False, max_inflate: int | None = None) -> int:
     """Number of leaf pages in the newest revision's page tree."""
-    return len(Document(data, allow_encrypted).walk_pages(dicts_for=0)[0])
+    return len(Document(data, allow_encrypted, max_inflate).walk_pages(dicts_for=0)[0])
 
 
 # --------------------------------------------------------------------------
@@ -898,54 +902,58 @@ def _write_name(name: str) -> bytes:
 
 
 def _serialize(obj, out: bytearray, remap):
-    if isinstance(obj, bool):
-        out += b"true" if obj else b"false"
-    elif obj is None:
-        out += b"null"
-    elif isinstance(obj, Ref):
-        new = remap(obj)
-        if new is None:
+    pending = [obj]  # last first; a bytearray is text to write as it is
+    while pending:
+        obj = pending.pop()
+        if isinstance(obj, bytearray):
+            out += obj
+        elif isinstance(obj, bool):
+            out += b"true" if obj else b"false"
+        elif obj is None:
+            out += b"null"
+        elif isinstance(obj, Ref):
+            new = remap(obj)
+            if new is None:
+                out += b"null"
+            else:
+                out += b"%d 0 R" % new
+        elif isinstance(obj, Name):
+            out += _write_name(obj)
+        elif isinstance(obj, Real):
+            out += obj.raw
+        elif isinstance(obj, float):
+            out += (b"%.6f" % obj).rstrip(b"0").rstrip(b".")
+        elif isinstance(obj, int):
+            out += b"%d" % obj
+        elif isinstance(obj, bytes):
+            out += b"<" + obj.hex().encode("ascii") + b">"
+        elif isinstance(obj, list):
+            out += b"["
+            pending.append(bytearray(b"]"))
+            for i in range(len(obj) - 1, -1, -1):
+                pending.append(obj[i])
+                if i:
+                    pending.append(bytearray(b" "))
+        elif isinstance(obj, dict):
+            out += b"<<"
+            pending.append(bytearray(b">>"))
+            for k, v in reversed(obj.items()):
+                pending += [bytearray(b" "), v, bytearray(_write_name(k) + b" ")]
+        elif isinstance(obj, _Keyword):
             out += b"null"
         else:
-            out += b"%d 0 R" % new
-    elif isinstance(obj, Name):
-        out += _write_name(obj)
-    elif isinstance(obj, Real):
-        out += obj.raw
-    elif isinstance(obj, float):
-        out += (b"%.6f" % obj).rstrip(b"0").rstrip(b".")
-    elif isinstance(obj, int):
-        out += b"%d" % obj
-    elif isinstance(obj, bytes):
-        out += b"<" + obj.hex().encode("ascii") + b">"
-    elif isinstance(obj, list):
-        out += b"["
-        for i, v in enumerate(obj):
-            if i:
-                out += b" "
-            _serialize(v, out, remap)
-        out += b"]"
-    elif isinstance(obj, dict):
-        out += b"<<"
-        for k, v in obj.items():
-            out += _write_name(k) + b" "
-            _serialize(v, out, remap)
-            out += b" "
-        out += b">>"
-    elif isinstance(obj, _Keyword):
-        out += b"null"
-    else:
-        raise PdfError(f"cannot write object of type {type(obj).__name__}")
-
-
-def trim(data: bytes, max_pages: int, allow_encrypted: bool = False) -> tuple[int, bytes, int]:
+            raise PdfError(f"cannot write object of type {type(obj).__name__}")
+
+
+def trim(data: bytes, max_pages: int, allow_encrypted: bool = False,
+         max_inflate: int | None = None) -> tuple[int, bytes, int]:
     """Copy the first ``max_pages`` pages into a new PDF.
 
     Returns (pages in the original, bytes of the copy, pages in the copy).
     """
     if max_pages < 1:
         raise ValueError("max_pages must be at least 1")
-    doc = Document(data, allow_encrypted)
+    doc = Document(data, allow_encrypted, max_inflate)
     all_pages, tree_nodes = doc.walk_pages(dicts_for=max_pages)
     total = len(all_pages)
     keep = all_pages[:max_pages]

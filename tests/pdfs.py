@@ -134,9 +134,19 @@ def incremental(n: int, delta: int) -> bytes:
     return bytes(out)
 
 
-def object_streams(n: int) -> bytes:
+def deep(levels: int) -> bytes:
+    """One page below so many nested nodes, with as deeply nested arrays in it."""
+    d = Doc()
+    d.put(1, b"<< /Type /Catalog /Pages 2 0 R >>")
+    for i in range(levels):
+        d.put(2 + i, b"<< /Type /Pages /Count 1 /Kids [%d 0 R] >>" % (3 + i))
+    d.put(2 + levels, b"<< /Type /Page /MediaBox [0 0 5 5] /Made " + b"[" * levels + b"]" * levels + b" >>")
+    return d.bytes()
+
+
+def object_streams(n: int, padding: int = 0) -> bytes:
     """Catalog, page tree and pages inside a compressed object stream, with a
-    cross-reference stream (no classic table)."""
+    cross-reference stream (no classic table); ``padding`` spaces end the former."""
     out = bytearray(b"%PDF-1.5\n%\xe2\xe3\xcf\xd3\n")
     offsets = {}
     contents = {}
@@ -157,7 +167,7 @@ def object_streams(n: int) -> bytes:
         head.append(b"%d %d" % (num, len(body)))
         body += obj + b" "
     head_b = b" ".join(head) + b" "
-    stm = zlib.compress(head_b + body)
+    stm = zlib.compress(head_b + body + b" " * padding)
     offsets[50] = len(out)
     out += (b"50 0 obj\n<< /Type /ObjStm /N %d /First %d /Length %d /Filter /FlateDecode >>\nstream\n"
             % (len(inner), len(head_b), len(stm)) + stm + b"\nendstream\nendobj\n")

@@ -25,6 +25,21 @@ def test_object_streams(n):
     assert _pdf.count_pages(pdfs.object_streams(n)) == n
 
 
+def test_deep_trees_and_objects():
+    data = pdfs.deep(3000)
+    assert _pdf.count_pages(data) == 1
+    total, copy, kept = _pdf.trim(data, 1)
+    assert (total, kept, _pdf.count_pages(copy)) == (1, 1, 1)
+
+
+def test_large_object_streams():
+    data = pdfs.object_streams(3, padding=65 << 20)
+    assert _pdf.count_pages(data) == 3
+    assert _pdf.trim(data, 2)[::2] == (3, 2)
+    with pytest.raises(_pdf.PdfError, match="limit"):
+        _pdf.count_pages(data, max_inflate=64 << 20)
+
+
 def test_incremental_updates_follow_newest_revision():
     assert _pdf.count_pages(pdfs.incremental(5, +1)) == 6
     assert _pdf.count_pages(pdfs.incremental(5, -1)) == 4
