@@ -43,7 +43,8 @@ QUOTED = 0.3
 WINDOW = 6
 
 _WORD = re.compile(r"[^\W_]+")
-_OPENING, _CLOSING = "\"“„«‹", "\"”“»›"
+#: Quotation marks that open, with those that close them.
+_MARKS = {'"': '"”', "“": '”"“', "„": '“”"', "«": "»", "‹": "›"}
 #: Words that introduce what somebody else said, in the languages of the documents.
 REPORTING = frozenset("""
 said says wrote writes called calls quote quoted word term insult
@@ -152,20 +153,40 @@ class ToxicityModel:
         harmless = 1.0
         if found:
             words = text.lower().split()
+            inside = in_quotations(words)
             for at, raw in enumerate(words):
                 if raw in found:
                     chance = self.trust.get(found[raw], 0.0)
-                    harmless *= 1 - chance * (QUOTED if quoted(words, at) else 1)
+                    harmless *= 1 - chance * (QUOTED if at in inside or reported(words, at) else 1)
         return 1 - harmless
 
 
-def quoted(words: list[str], at: int) -> bool:
-    """Whether the word at ``at`` is inside quotation marks that open and close
-    within the window, or follows a word of reporting."""
-    before, after = words[max(0, at - WINDOW):at], words[at + 1:at + 1 + WINDOW]
-    opened = any(w[0] in _OPENING for w in [*before, words[at]])
-    closed = any(w.rstrip(".,;:!?")[-1:] in _CLOSING and w.rstrip(".,;:!?") for w in [words[at], *after])
-    return (opened and closed) or any(w.strip(".,;:") in REPORTING for w in before[-2:])
+def in_quotations(words: list[str]) -> set[int]:
+    """Places of the words inside a quotation that opens and closes within the
+    window, by following the marks in order.  A mark that nothing closes, or
+    that closes nothing, is left out."""
+    opened: list[tuple[str, int]] = []
+    inside: set[int] = set()
+    for at, word in enumerate(words):
+        last = word.rstrip(".,;:!?")
+        closes = last[-1:]
+        if word[0] in _MARKS and not (len(last) == 1 and any(closes in _MARKS[mark] for mark, _ in opened)):
+            opened.append((word[0], at))
+            if len(last) == 1:
+                continue  # a mark that stands alone doesn't close itself
+        if closes and not closes.isalnum():
+            for k in range(len(opened) - 1, -1, -1):
+                if closes in _MARKS[opened[k][0]]:
+                    first = opened[k][1]
+                    inside.update(range(max(first, at - WINDOW), min(at, first + WINDOW) + 1))
+                    del opened[k:]
+                    break
+    return inside
+
+
+def reported(words: list[str], at: int) -> bool:
+    """Whether the word at ``at`` follows a word of reporting."""
+    return any(w.strip(".,;:") in REPORTING for w in words[max(0, at - 2):at])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id",

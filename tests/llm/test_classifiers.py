@@ -60,7 +60,9 @@ def test_automaton_equals_edit_distance():
 @pytest.mark.parametrize("text, toxic", [
     ("you are a blarg", True), ("what a blrag you are", True), ("such blargs!", True), ("a bl4rg", True),
     ("nothing to see", False), ("", False), ('they shouted "blarg" at me', False),
-    ("the word blarg is an insult", False), ("«blarg» steht da", False)])
+    ("the word blarg is an insult", False), ("«blarg» steht da", False),
+    ('praised "Faust", you blarg, and "Hamlet"', True), ('" blarg " they shouted', False), ("„Du blarg!“ rief er", False),
+    ('a 5" pipe, "Faust" and "you blarg"', False), ('«he cried "no" to blarg»', False)])
 def test_context(text, toxic):
     model = toxicity.ToxicityModel({(0, "blarg"): 0.95, (1, "blarg"): 0.8})
     assert (model.score(text) >= 0.5) == toxic
