@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (byte_bpe, chat, exact_dedup, language_id, near_dedup, packing, token_counts,
-                       token_files, toxicity, vector_dedup)
+                       token_files, toxicity, vector_dedup, word_bpe)
 from quire.llm.tokenizing import read_definition
 from quire.session import scratch_path
 
@@ -78,6 +78,15 @@ def byte_level_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks, spark), 256).alias("decoded_sha256"))
 
 
+def word_level_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents encoded by BPE with word ends and decoded again."""
+    encoded = word_bpe.encode_documents(_table(spark, tables, "documents"),
+                                        read_definition(_tokenizer("word_bpe_49k.json")))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Vectors of one label with a cosine of 0.93 or more, as links and components."""
     return vector_dedup.link_vectors(_table(spark, tables, "embeddings"))
