@@ -17,19 +17,24 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.llm.tokenizing import pieces
+from quire.llm.recent import RecentlyUsed
+from quire.llm.tokenizing import pieces, portions
 from quire.session import ship_package
 
 #: How texts are split before encoding: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Memory of a worker for what it has learned.
+CACHE_BYTES = 240 << 20
+# What a remembered pair of tokens takes.
+PAIR_BYTES = 200
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks by token from lines of a base64 token and its rank."""
@@ -39,9 +44,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 class ByteEncoder:
     """Encodes and decodes by ranks; keeps what it has learned about pieces of
-    text and about pairs of tokens, within ``cached`` entries each."""
+    text and about pairs of tokens, within ``cache_bytes`` together."""
 
-    def __init__(self, ranks: dict[bytes, int], cached: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], cache_bytes: int = CACHE_BYTES):
         self.ranks = {t.decode("latin-1"): r for t, r in ranks.items()}
         self.packed = {t: r.to_bytes(4, "little") for t, r in self.ranks.items()}
         self.automaton = ahocorasick.Automaton()
@@ -49,9 +54,10 @@ class ByteEncoder:
             self.automaton.add_word(token, token)
         self.widest = max(map(len, self.ranks))
         self.find_words = regex.compile(SPLIT_PATTERN).findall
-        self.limit = cached
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.strings = {r: t for t, r in ranks.items()}
+        self.known = RecentlyUsed(cache_bytes // 2)
+        self.words = RecentlyUsed(cache_bytes // 4)
+        self.pairs = cache_bytes // 4 // PAIR_BYTES
         self.beside: dict[tuple[str, str], bool] = {}
         self.shorter: dict[str, str | None] = {}
 
@@ -71,7 +77,7 @@ class ByteEncoder:
     def compatible(self, left: str, right: str) -> bool:
         """Whether merging the two tokens' text gives just these two tokens;
         remembered in ``beside``."""
-        if len(self.beside) > 2 * self.limit:
+        if len(self.beside) > self.pairs:
             self.beside.clear()
         fits = self.beside[left, right] = self.merge(left + right) == [left, right]
         return fits
@@ -113,30 +119,23 @@ class ByteEncoder:
                 at -= len(last)
                 token = self.next_shorter(last)
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        cut = pieces(text)
-        for piece in set(cut[1:]).difference(self.known):
-            self.known[piece] = self._encode_piece(" " + piece)
-        return self._encode_piece(cut[0]) + b"".join(map(self.known.__getitem__, cut[1:]))
-
-    def make_room(self) -> None:
-        """Forget pieces once there are too many; call between texts."""
-        if len(self.known) > self.limit:
-            self.known = {}
-        if len(self.words) > self.limit:
-            self.words = {}
-
-    def _encode_piece(self, piece: str) -> bytes:
-        found = []
-        for word in self.find_words(piece):
-            ids = self.words.get(word)
-            if ids is None:
-                tokens = self.encode_word(word.encode().decode("latin-1"))
-                ids = b"".join([self.packed[t] for t in tokens])
-                self.words[word] = ids
-            found.append(ids)
-        return b"".join(found)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        cut = [pieces(t) for t in texts]
+        # all pieces but the first have lost the space in front of them
+        found = {p: self.find_words(" " + p) for p in self.known.lacking({p for c in cut for p in c[1:]})}
+        first = [self.find_words(c[0]) for c in cut]
+        new = self.words.lacking({w for words in (*found.values(), *first) for w in words})
+        packed = self.packed
+        self.words.add({w: b"".join([packed[t] for t in self.encode_word(w.encode().decode("latin-1"))])
+                        for w in new})
+        word = self.words.now.__getitem__
+        self.known.add({p: b"".join(map(word, words)) for p, words in found.items()})
+        get = self.known.now.__getitem__
+        return [b"".join(map(word, f)) + b"".join(map(get, c[1:])) for f, c in zip(first, cut)]
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 _ENCODERS: dict[int, ByteEncoder] = {}
@@ -152,40 +151,28 @@ def _worker_encoder(ranks: dict[bytes, int]) -> ByteEncoder:
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], *, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """Per document its id and ``ids``, the whole text's tokens as
-    little-endian unsigned 32-bit integers.
+    """Per document its id, ``ids`` (the whole text's tokens as little-endian
+    unsigned 32-bit integers) and ``decoded``, the bytes that these ids stand for.
 
     Special strings are ordinary text.  A null text counts as empty and gives
-    no ids (an empty value, not null); document ids are passed on, whether
+    two empty values, not null; document ids are passed on, whether
     null or repeated; an empty table gives no rows.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType),
-                           T.StructField("ids", T.BinaryType())])
+                           T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.BinaryType())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(shared.value)
         for batch in batches:
-            ids = []
-            for text in batch["text"].to_pylist():
-                ids.append(encoder.encode(text))
-                encoder.make_room()
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.binary())],
-                                             names=schema.names)
+            at = 0
+            for texts in portions(t.as_py() for t in batch["text"]):
+                ids = encoder.encode(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].slice(at, len(texts)), pa.array(ids, pa.binary()),
+                     pa.array(map(encoder.decode, ids), pa.binary())], names=schema.names)
+                at += len(texts)
 
     return docs.select(F.col(id_column).alias("id"),
                        F.coalesce(F.col(text_column), F.lit("")).alias("text")).mapInArrow(encode, schema)
-
-
-def decode_ids(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
-    """The bytes that a column of packed ids stands for; null stays null."""
-    shared = spark.sparkContext.broadcast({r: t for t, r in ranks.items()})
-
-    @F.pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
-        token = shared.value.__getitem__
-        return packed.map(lambda p: b"".join(map(token, np.frombuffer(p, "<u4").tolist())),
-                          na_action="ignore")
-
-    return decode(ids)
