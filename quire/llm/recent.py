@@ -27,11 +27,14 @@ class RecentlyUsed:
             self.before, self.now, self.held = self.now, {}, 0
         unknown = wanted.difference(self.now)
         if self.before:
-            again = unknown.intersection(self.before)
-            self.add({k: self.before[k] for k in again})
-            unknown -= again
+            new = unknown.difference(self.before)
+            self.add({k: self.before[k] for k in unknown - new})
+            unknown = new
         return unknown
 
+    def clear(self) -> None:
+        self.now, self.before, self.held = {}, {}, 0
+
     def add(self, entries: Mapping[str, bytes]) -> None:
         self.now.update(entries)
         self.held += (ENTRY_BYTES * len(entries) + sum(map(len, entries))

@@ -32,14 +32,14 @@ def frequent_lengths(definition: str) -> dict[str, int]:
              if (t.endswith(ends) if ends else t.startswith("Ġ"))}
     encoder = WordwiseEncoder(definition)
     encoder.learn({w for w in words if w.isascii() and w.isalpha()})
-    return {w: len(ids) // 4 for w, ids in encoder.known.items()}
+    return {w: len(ids) // 4 for w, ids in encoder.known.now.items()}
 
 
 class TokenCounter:
     """Token counts of texts, from the frequent words and what this worker has met."""
 
     def __init__(self, definition: str, frequent: dict[str, int], cached_pieces: int = 1_000_000):
-        self.encoder = WordwiseEncoder(definition, cached_pieces // 2)
+        self.encoder = WordwiseEncoder(definition)
         self.frequent, self.limit = frequent, cached_pieces
         self.lengths = dict(frequent)
 
@@ -52,9 +52,9 @@ class TokenCounter:
             self.lengths = dict(self.frequent)
         unseen = {p for c in cut for p in c[1:]}.difference(self.lengths)
         self.encoder.learn(unseen)
-        known = self.encoder.known
+        known = self.encoder.known.now
         self.lengths.update({p: len(known[p]) // 4 for p in unseen})
-        self.encoder.known = {}  # its words stay, the pieces are counted
+        self.encoder.known.clear()  # its words stay, the pieces are counted
         first = self.encoder.encode([c[0] for c in cut])
         get = self.lengths.__getitem__
         return [len(f) // 4 + sum(map(get, c[1:])) for f, c in zip(first, cut)]

@@ -25,7 +25,11 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+from quire.llm.recent import RecentlyUsed
+
 PORTION = 1_500_000
+#: Memory of a worker for what it has learned.
+CACHE_BYTES = 240 << 20
 
 # A space between two characters that aren't white space.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -52,6 +56,14 @@ def pieces(text: str) -> list[str]:
     return _CUT.split(text) if _RUN.search(text) else text.split(" ")
 
 
+def split_at_breaks(text: str) -> list[str]:
+    """``text`` cut at every space, tab and line break, for tokenizers that drop
+    white space; the result may hold empty pieces."""
+    for mark in "\n\r\t\v\f":
+        text = text.replace(mark, " ")
+    return text.split(" ")
+
+
 def portions(texts: Iterable[str]) -> Iterator[list[str]]:
     """Texts in lists of about PORTION characters, since a text cut into pieces
     takes many times its size."""
@@ -69,11 +81,11 @@ def portions(texts: Iterable[str]) -> Iterator[list[str]]:
 class WordwiseEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
-    ``cached_pieces`` bounds the memory: when more distinct pieces than that
-    are known, the worker forgets all but those it needs next.
+    ``cache_bytes`` bounds the memory for what the worker has learned; it keeps
+    the pieces and words that it used last.
     """
 
-    def __init__(self, definition: str, cached_pieces: int = 150_000):
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         self.word_ends = spec["model"].get("end_of_word_suffix") == "</w>"
@@ -84,27 +96,27 @@ class WordwiseEncoder:
         self.edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         for token, number in vocabulary.items():
             self.edge[number] = token.endswith("</w>") if self.word_ends else token.startswith("Ġ")
-        self.limit = cached_pieces
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known = RecentlyUsed(cache_bytes * 2 // 3)
+        self.words = RecentlyUsed(cache_bytes // 3)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         return [ids for some in portions(texts) for ids in self._encode(some)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
+        if self.word_ends:
+            cut = [split_at_breaks(t) for t in texts]
+            self.learn(set().union(*cut))
+            get = self.known.now.__getitem__
+            return [b"".join(map(get, c)) for c in cut]
         cut = [pieces(t) for t in texts]
         self.learn({p for c in cut for p in c[1:]})
         first = self._whole({c[0] for c in cut}, "")
-        get = self.known.__getitem__
+        get = self.known.now.__getitem__
         return [first[c[0]] + b"".join(map(get, c[1:])) for c in cut]
 
     def learn(self, wanted: set[str]) -> None:
-        """Have the ids of all ``wanted`` pieces, each with a space in front, in ``known``."""
-        if len(self.known) > self.limit:
-            self.known = {p: self.known[p] for p in wanted.intersection(self.known)}
-        if len(self.words) > self.limit:
-            self.words = {}
-        self._learn(wanted.difference(self.known))
+        """Have the ids of all ``wanted`` pieces, each with a space in front, in ``known.now``."""
+        self._learn(self.known.lacking(wanted))
 
     def _whole(self, texts: Iterable[str], before: str) -> dict[str, bytes]:
         texts = list(texts)
@@ -118,12 +130,12 @@ class WordwiseEncoder:
         if len(lines) < len(unseen):
             others += [p for p in unseen if "\n" in p]
         forms = [w.lower() for w, _ in parts] if self.word_ends else [w for w, _ in parts]
-        self._learn_words(set(forms).difference(self.words, ("",)))
+        self._learn_words(self.words.lacking(set(forms) - {""}))
         ends = self._whole({t for _, t in parts}, "")
-        words = self.words
-        self.known.update({p: words[form] + ends[t] if t else words[form]
-                           for p, (_, t), form in zip(lines, parts, forms) if form})
-        self.known.update(self._whole(others, " "))
+        words = self.words.now
+        self.known.add({p: words[form] + ends[t] if t else words[form]
+                        for p, (_, t), form in zip(lines, parts, forms) if form})
+        self.known.add(self._whole(others, " "))
 
     def _learn_words(self, words: set[str]) -> None:
         """Encode words of plain letters in one call and part the ids again
@@ -145,7 +157,7 @@ class WordwiseEncoder:
         else:
             begins = edges.tolist()
             stops = [*begins[1:], len(raw)]
-        self.words.update({w: raw[a:b] for w, a, b in zip(ordered, begins, stops)})
+        self.words.add({w: raw[a:b] for w, a, b in zip(ordered, begins, stops)})
 
 
 _ENCODERS: dict[int, WordwiseEncoder] = {}

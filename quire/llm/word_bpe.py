@@ -26,12 +26,12 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from quire.llm.recent import RecentlyUsed
-from quire.llm.tokenizing import portions
+from quire.llm.tokenizing import portions, split_at_breaks
 from quire.session import ship_package
 
 WORD_END = "</w>"
 #: Memory of a worker for pieces of text and for words.
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 240 << 20
 
 # Letters that are composed and don't combine with what follows, then marks that
 # are one word together.
@@ -104,7 +104,7 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [_pieces(t) for t in texts]
+        cut = [split_at_breaks(t) for t in texts]
         unknown = self.pieces.lacking(set().union(*cut))
         if unknown:
             self._learn(unknown)
@@ -140,12 +140,6 @@ class WordBpe:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), strings), " ")
 
 
-def _pieces(text: str) -> list[str]:
-    for mark in "\n\r\t\v\f":
-        text = text.replace(mark, " ")
-    return text.split(" ")
-
-
 _CODECS: dict[int, WordBpe] = {}
 
 

@@ -36,7 +36,7 @@ def library_ids(definition, text):
 def test_wordwise_ids_are_the_librarys(definition, odd_docs, spark, data_dir):
     texts = [r.text or "" for r in odd_docs.collect()]
     texts += [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]
-    encoder = WordwiseEncoder(definition, cached_pieces=2000)
+    encoder = WordwiseEncoder(definition, cache_bytes=400_000)
     tokenizer = library(definition)
     for k in range(0, len(texts), 7):
         for text, ids in zip(texts[k:k + 7], encoder.encode(texts[k:k + 7])):
@@ -151,8 +151,7 @@ def test_byte_bpe_is_tiktokens(spark, odd_docs, ranks, data_dir):
                                 special_tokens={})
     docs = odd_docs.select("doc_id", "text").unionByName(
         spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").selectExpr("doc_id + 1000 AS doc_id", "text"))
-    found = byte_bpe.encode_documents(docs, ranks)
-    found = found.withColumn("decoded", byte_bpe.decode_ids(F.col("ids"), ranks, spark)).collect()
+    found = byte_bpe.encode_documents(docs, ranks).collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     assert len(found) == docs.count()
     for r in found:
