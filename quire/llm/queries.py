@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import (byte_bpe, chat, exact_dedup, language_id, near_dedup, packing, token_counts,
-                       token_files, toxicity, vector_dedup, word_bpe)
+from quire.llm import (byte_bpe, chat, exact_dedup, language_id, near_dedup, packing, prefix_trie,
+                       token_counts, token_files, toxicity, vector_dedup, word_bpe)
 from quire.llm.tokenizing import read_definition
 from quire.session import scratch_path
 
@@ -63,6 +63,13 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.char_length("formatted").cast("long").alias("formatted_chars"))
 
 
+def conversation_nodes(conversations: DataFrame) -> DataFrame:
+    """Where conversations begin alike and part, and what a cache of prefixes saves."""
+    return prefix_trie.prefix_nodes(conversations).select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children",
+        "n_leaves", F.col("saved_bytes").alias("saved_tokens"), "ends_sha256")
+
+
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents repeat another's text, and which of each group stays."""
     return exact_dedup.mark_duplicates(_table(spark, tables, "documents"))
