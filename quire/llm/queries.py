@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import (byte_bpe, chat, exact_dedup, language_id, near_dedup, packing, prefix_trie,
-                       token_counts, token_files, toxicity, vector_dedup, word_bpe)
+from quire.llm import (byte_bpe, chat, exact_dedup, language_id, near_dedup, packing, phrases,
+                       prefix_trie, token_counts, token_files, toxicity, vector_dedup, word_bpe)
 from quire.llm.tokenizing import read_definition
 from quire.session import scratch_path
 
@@ -85,6 +85,11 @@ def byte_level_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.collocations(_table(spark, tables, "documents"))
+
+
 def word_level_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """All documents encoded by BPE with word ends and decoded again."""
     encoded = word_bpe.encode_documents(_table(spark, tables, "documents"),
