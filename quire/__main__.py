@@ -2,7 +2,7 @@
 
     spark-submit --py-files quire.zip quire/__main__.py ingest \\
         --table pdf_inventory --table-path s3a://b/tables/pdf_inventory \\
-        --checkpoint s3a://b/checkpoints/pdf_inventory --source s3a://b/landing \\
+        --checkpoint s3a://b/checkpoints/pdf_inventory --source file:/mnt/landing \\
         --mode profile_and_trim --dest file:/mnt/trimmed --max-pages 10
 
     python -m quire profile --source /data/landing --output /data/profile
@@ -14,9 +14,14 @@ from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 from pyspark.sql import SparkSession
 
+from quire.operators.profile import profile
+from quire.sources.folder import list_files
+from quire.streaming.ingest import Ingest
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quire", description=__doc__.split("\n\n")[0])
@@ -31,15 +36,12 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--dest")
     ing.add_argument("--subfolder")
     ing.add_argument("--max-pages", type=int, default=10)
-    ing.add_argument("--version", type=int, default=1)
-    ing.add_argument("--max-files-per-trigger", type=int)
-    ing.add_argument("--trigger", help="processing-time trigger, e.g. '10 seconds'; "
-                     "without it the run takes what is there and stops")
+    ing.add_argument("--every", type=float, metavar="SECONDS",
+                     help="look for new files again and again; without it the run takes what is there and stops")
 
     prof = sub.add_parser("profile", help="profile every file under a folder once")
     prof.add_argument("--source", required=True)
     prof.add_argument("--output", required=True, help="Parquet folder to append the rows to")
-    prof.add_argument("--size-limit", type=int)
     return p
 
 
@@ -47,18 +49,16 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"quire-{args.command}").getOrCreate()
     if args.command == "ingest":
-        from quire.streaming.ingest import IngestJob, run_pipeline
-        job = IngestJob(table=args.table, table_path=args.table_path, checkpoint=args.checkpoint,
-                        source=args.source, mode=args.mode, dest=args.dest,
-                        subfolder=args.subfolder, max_pages=args.max_pages,
-                        version=args.version, max_files_per_trigger=args.max_files_per_trigger)
-        query = run_pipeline(spark, job, args.trigger)
-        query.awaitTermination()
-        return 0
-    from quire.operators.profile import profile
-    from quire.sources.files import scan_files
-    profile(scan_files(spark, args.source), size_limit=args.size_limit) \
-        .write.mode("append").parquet(args.output)
+        job = Ingest(listing=f"{args.checkpoint}/listing", table=args.table, table_path=args.table_path,
+                     checkpoint=args.checkpoint, mode=args.mode, source=args.source, dest=args.dest,
+                     subfolder=args.subfolder, max_pages=args.max_pages, in_place=True)
+        while True:
+            job.find_new_files(spark)
+            job.run(spark)
+            if args.every is None:
+                return 0
+            time.sleep(args.every)
+    profile(list_files(spark, args.source)).write.mode("append").parquet(args.output)
     return 0
 
 

@@ -24,6 +24,7 @@ open those whose user password is empty (RC4 and AES-128, revisions 2 to 4).
 from __future__ import annotations
 
 import hashlib
+import mmap
 import re
 import zlib
 
@@ -493,6 +494,17 @@ class _Decryptor:
 # --------------------------------------------------------------------------
 # document
 
+# What an update begins with; a complete one ends with a marker of its own.
+_UPDATE_RE = re.compile(rb"[\x00\t\n\x0c\r ]*(\d|xref|trailer|startxref)")
+
+
+class MappedFile(mmap.mmap):
+    """An open file that is read like bytes, so that its size doesn't matter."""
+
+    def startswith(self, what: bytes, at: int = 0) -> bool:
+        return self[at:at + len(what)] == what
+
+
 class Document:
     """Random access to the objects of one PDF's newest revision.
 
@@ -504,10 +516,13 @@ class Document:
         self.max_inflate = max_inflate
         if not data:
             raise PdfError("empty file")
-        self.buf = bytes(data)
+        self.buf = data if isinstance(data, MappedFile) else bytes(data)
         head = self.buf.find(b"%PDF-", 0, 1024)
         if head < 0:
             raise PdfError("no PDF header")
+        end = self.buf.rfind(b"%%EOF")
+        if end >= 0 and _UPDATE_RE.match(self.buf, end + 5):
+            raise PdfError("cut off within an update")
         self.base = head
         self.xref: dict[int, tuple] = {}
         self.trailer: dict = {}

@@ -11,12 +11,15 @@ field is used twice.
 
 from __future__ import annotations
 
+import mmap
+import os
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.schemas import COPY_FAILED_PREFIX, UNREADABLE_PREFIX
+from quire.schemas import COPY_FAILED_PREFIX, NOT_FOUND_PREFIX, UNREADABLE_PREFIX
 from quire.session import ship_package
 
 PAGE_COUNT_TYPE = T.StructType([
@@ -40,10 +43,21 @@ def _unreadable(exc: BaseException) -> str:
     return f"{UNREADABLE_PREFIX}: {detail}"
 
 
-def _count_one(data, allow_encrypted):
+def _content(value: bytes | str):
+    """Bytes as they are; a path as the file that stands there, mapped into memory."""
+    from quire.operators import _pdf
+    if isinstance(value, bytes):
+        return value
+    with open(value, "rb") as file:
+        return _pdf.MappedFile(file.fileno(), 0, access=mmap.ACCESS_READ) if os.fstat(file.fileno()).st_size else b""
+
+
+def _count_one(value, allow_encrypted):
     from quire.operators import _pdf
     try:
-        return _pdf.count_pages(data, allow_encrypted), None
+        return _pdf.count_pages(_content(value), allow_encrypted), None
+    except FileNotFoundError:
+        return None, f"{NOT_FOUND_PREFIX}{value}"
     except RecursionError:
         return None, _unreadable(ValueError("structure nested too deeply"))
     except Exception as exc:  # any malformed input becomes an error row
@@ -78,7 +92,7 @@ def _trim_array(content: pa.Array, max_pages: pa.Array, allow_encrypted: bool) -
             continue
         mask.append(False)
         try:
-            total, copy, k = _pdf.trim(value, int(n), allow_encrypted)
+            total, copy, k = _pdf.trim(_content(value), int(n), allow_encrypted)
             totals.append(total)
             copies.append(copy)
             kept.append(k)
@@ -123,7 +137,8 @@ def _udf(fn, return_type):
 
 
 def page_count(content: Column, open_empty_password: bool = False) -> Column:
-    """struct<total_pages, error> for each PDF's bytes; NULL content gives NULL."""
+    """struct<total_pages, error> for each PDF, given as bytes or as the local path
+    of a file; NULL gives NULL."""
     ship_package()
     fn = _count_decrypting if open_empty_password else _count_plain
     return _udf(fn, PAGE_COUNT_TYPE)(content)

@@ -2,7 +2,8 @@
 
 Input is any DataFrame shaped like a binary-file listing (``path``,
 ``modificationTime``, ``length``, ``content``): a directory scan, a stream,
-a table of bytes or the files behind a table of paths.  Output is one row
+a table of bytes, the files behind a table of paths, or a listing without
+``content``, whose files are opened in place.  Output is one row
 per input row with the nine result columns.
 
 Outcomes, first match wins, fields filled before a failure kept:
@@ -36,6 +37,7 @@ from quire.schemas import (
 )
 from quire.session import materialize
 from quire.sinks.copies import commit_copies, stage_copies
+from quire.sources.folder import local_path
 from quire.sources.storage import Mounts
 
 
@@ -53,8 +55,11 @@ def _split_on_size(listing: DataFrame, size_limit: int) -> DataFrame:
     return small.unionByName(big)
 
 
-def _prepared(listing: DataFrame, size_limit: int | None, keep: tuple = ()) -> DataFrame:
-    if size_limit is not None:
+def _prepared(listing: DataFrame, size_limit: int | None, keep: tuple = (),
+              mounts: Mounts | None = None) -> DataFrame:
+    if "content" not in listing.columns:  # the files stay in place and are opened by path
+        listing = listing.withColumn("content", local_path("path", mounts))
+    elif size_limit is not None:
         listing = _split_on_size(listing, size_limit)
     listing = spread_small_input(listing)
     pdf = is_pdf(F.col("path"))
@@ -82,16 +87,19 @@ def _early_error(size_limit: int | None) -> Column:
 
 
 def profile(listing: DataFrame, size_limit: int | None = None,
-            open_empty_password: bool = False, keep: tuple = ()) -> DataFrame:
+            open_empty_password: bool = False, keep: tuple = (),
+            mounts: Mounts | None = None) -> DataFrame:
     """Size, page count and error for every file; writes nothing.
 
     ``size_limit`` (bytes) keeps one huge file from exhausting a worker: a
     larger PDF gets an error row and its bytes never reach Python.
     ``open_empty_password`` also opens encrypted PDFs whose user password is
     empty instead of reporting them unreadable.  ``keep`` names listing
-    columns to carry after the nine result columns.
+    columns to carry after the nine result columns.  A listing without
+    ``content`` stands for files in place: each is opened in its task, where
+    ``mounts`` says, and may have any size.
     """
-    p = _prepared(listing, size_limit, keep)
+    p = _prepared(listing, size_limit, keep, mounts)
     p = p.withColumn("_parsed", page_count(_parse_mask(), open_empty_password))
     return p.select(
         "id", "modificationTime", "path",
@@ -126,13 +134,13 @@ def check_trim_arguments(source_root: str | None, dest_root: str | None, max_pag
 
 def trimmed_rows(listing: DataFrame, source_root: str, dest_root: str, max_pages: int = 10,
                  subfolder: str | None = None, flat: bool = False,
-                 size_limit: int | None = None) -> DataFrame:
+                 size_limit: int | None = None, mounts: Mounts | None = None) -> DataFrame:
     """Per input row: the result fields known before writing, the copy's
     target and bytes.  One parse yields both the count and the copy."""
     n = check_trim_arguments(source_root, dest_root, max_pages, subfolder)
     if not flat and not source_root:
         raise ValueError("the source root is needed to place copies at their relative paths")
-    p = _prepared(listing, size_limit)
+    p = _prepared(listing, size_limit, mounts=mounts)
     target = (flat_trimmed_path("path", dest_root, subfolder) if flat
               else trimmed_path("path", source_root, dest_root, subfolder))
     p = p.withColumn("_t", trim_pages(_parse_mask(), n))
@@ -191,7 +199,7 @@ def profile_and_trim(listing: DataFrame, source_root: str, dest_root: str,
     versions of one path are given, the newest version's copy remains.
     Eager: the copies exist when this returns.
     """
-    rows = trimmed_rows(listing, source_root, dest_root, max_pages, subfolder, flat, size_limit)
+    rows = trimmed_rows(listing, source_root, dest_root, max_pages, subfolder, flat, size_limit, mounts)
     return trim_status(write_copies(rows, mounts))
 
 
@@ -226,7 +234,7 @@ def process_by_mode(listing: DataFrame, mode: str, source_root: str | None = Non
     """
     check_mode(mode)
     if mode == "profile":
-        return profile(listing, size_limit)
+        return profile(listing, size_limit, mounts=mounts)
     return profile_and_trim(listing, source_root, dest_root, max_pages, subfolder,
                             mounts=mounts, size_limit=size_limit)
 
@@ -243,23 +251,24 @@ def write_trimmed_files(listing: DataFrame, source_root: str, dest_root: str,
     """Write the copy of every readable PDF and report one status row per
     such file: ``path``, ``modificationTime``, ``target``, ``written``,
     ``error``.  Eager, like :func:`profile_and_trim`."""
-    rows = trimmed_rows(listing, source_root, dest_root, max_pages, subfolder, flat, size_limit)
+    rows = trimmed_rows(listing, source_root, dest_root, max_pages, subfolder, flat, size_limit, mounts)
     staged = write_copies(rows, mounts)
     return (staged.where(F.col("written").isNotNull())
             .select("path", "modificationTime", "target", "written",
                     F.col("write_error").alias("error")))
 
 
-def check_copies(result: DataFrame, files_under_dest: DataFrame) -> DataFrame:
+def check_copies(result: DataFrame, files_under_dest: DataFrame,
+                 mounts: Mounts | None = None) -> DataFrame:
     """Read written copies back: per distinct ``trimmed_path`` of trimmed rows,
     the pages expected (newest version's row), the pages found in the file
     at that path (NULL if absent or unreadable) and whether they agree.
 
-    ``files_under_dest`` is a listing of the destination (with bytes), e.g.
-    :func:`quire.sources.files.scan_files` over it.  Copy bytes are never
-    shuffled: when the claimed paths are few enough to broadcast, only those
-    files are read and parsed; otherwise every file under the destination is
-    parsed where it is read and only the narrow counts are joined.
+    ``files_under_dest`` is a listing of the destination, as
+    :func:`quire.sources.folder.list_files` gives it.  Copies are opened in
+    place, where ``mounts`` says, and no bytes move: when the claimed paths are
+    few enough to broadcast, only those files are parsed; otherwise every file
+    under the destination is, and the narrow counts are joined.
     """
     expected = (result.where(F.col("trimmed"))
                 .groupBy("trimmed_path")
@@ -271,7 +280,7 @@ def check_copies(result: DataFrame, files_under_dest: DataFrame) -> DataFrame:
     if small is not claimed:
         files = files.join(small, "path", "left_semi")
     found = (spread_small_input(files)
-             .select(F.col("path").alias("trimmed_path"), page_count(F.col("content")).alias("_p"))
+             .select(F.col("path").alias("trimmed_path"), page_count(local_path("path", mounts)).alias("_p"))
              .select("trimmed_path", F.col("_p.total_pages").alias("copy_pages")))
     out = expected.join(found, "trimmed_path", "left")
     return out.select("trimmed_path", F.col("expected_pages").cast("int"),

@@ -1,71 +1,10 @@
-"""Reading landed files as a binary-file listing, as a batch or a stream."""
+"""Tables shaped like a listing of files."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.schemas import LISTING_SCHEMA
-from quire.sources.storage import Mounts
-
-# Files older than this are still taken by a stream (Spark's default of seven
-# days relative to the newest file seen would silently skip late files).
-KEEP_ANY_AGE = "36500d"
-
-
-def _qualified(root: str) -> str:
-    """A folder as Spark spells the paths of the files under it."""
-    if root.startswith("/"):
-        return "file:" + root
-    if root.startswith("file:///"):
-        return "file:/" + root[len("file:///"):]
-    return root
-
-
-def rebase_path(path: Column, physical_root: str, published_root: str) -> Column:
-    """Report paths under ``physical_root`` as paths under ``published_root``."""
-    phys = _qualified(physical_root.rstrip("/"))
-    pub = published_root.rstrip("/")
-    if phys == pub:
-        return path
-    return F.when(path.startswith(phys + "/"),
-                  F.concat(F.lit(pub), F.substring(path, len(phys) + 1, 1 << 30))
-                  ).otherwise(path)
-
-
-def scan_files(spark: SparkSession, source: str, mounts: Mounts | None = None,
-               stream: bool = False, max_files_per_trigger: int | None = None,
-               max_bytes_per_trigger: int | None = None) -> DataFrame:
-    """One row per file under ``source`` (subfolders included), with bytes.
-
-    The schema is given, never inferred.  No file is dropped for its name,
-    size or age; as a stream, files dated years before those already taken
-    are still taken.  ``mounts`` lets the published ``source`` URI be read
-    from another location while paths are reported under ``source``.
-
-    Spark's file scan yields no row for a zero-byte file and skips names
-    starting with ``_`` or ``.``; use :mod:`quire.sources.path_table` with
-    explicit paths for those.
-    """
-    mounts = mounts or Mounts()
-    published, physical = mounts.published_root(source)
-    if stream:
-        if max_files_per_trigger and max_bytes_per_trigger:
-            raise ValueError("set max_files_per_trigger or max_bytes_per_trigger, not both")
-        reader = (spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
-                  .option("recursiveFileLookup", "true")
-                  .option("maxFileAge", KEEP_ANY_AGE))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        if max_bytes_per_trigger:
-            reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
-    else:
-        reader = (spark.read.format("binaryFile").schema(LISTING_SCHEMA)
-                  .option("recursiveFileLookup", "true"))
-    df = reader.load(physical)
-    return df.select(rebase_path(F.col("path"), physical, published).alias("path"),
-                     "modificationTime", "length", "content")
-
 
 def file_listing(files: DataFrame) -> DataFrame:
     """Modification time, path and length only; the scan reads no bytes."""

@@ -1,112 +1,52 @@
-"""The ingest: a checkpointed file stream from a landing folder into the
-result table, optionally writing trimmed copies.
-
-    landing folder (binaryFile stream, explicit schema, any file age)
-      -> profile, or profile + trim + write copies     (one narrow stage)
-      -> dropDuplicates(path)                          (state: one key per path)
-      -> Parquet table at an explicit location         (file sink, exactly once)
-
-* Every argument is checked before any job starts.
-* The checkpoint records which files were taken, error rows included, so a
-  rerun, a restart in a new session, or a periodic trigger takes only new
-  files.  A path is taken once; the de-duplication state survives restarts.
-* The mode and page limit a checkpoint was started with are stored beside
-  it; a run with other settings is refused.  Changing them means a new
-  ``version``, which selects a new checkpoint **and** a new table location
-  together and leaves the old ones untouched.
-* The caller gets the running :class:`StreamingQuery` back.
+"""The ingest: new files become rows of the result table, each path once.
+
+Files arrive as rows of a stored listing, a folder of Parquet files that grows.
+:func:`store_listing` writes it in parts of bounded size, from any table of
+files or from a landing folder, whose files then stay where they are.  The
+stream reads only paths.  Its state holds one entry per path taken, so a batch
+costs the same however many came before it; the files behind the new paths are
+read or opened after that.  Every micro-batch is a partition of the result
+table, and one that is repeated after a failure takes its own place.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-
-from quire.operators.profile import check_mode, check_trim_arguments, profile, trim_status, trimmed_rows
-from quire.schemas import RESULT_COLUMNS, RESULT_SCHEMA
-from quire.sinks.copies import stage_copies
-from quire.sources.files import scan_files
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from quire.operators.joins import checked_broadcast
+from quire.operators.profile import check_mode, check_trim_arguments, process_by_mode
+from quire.schemas import LISTING_SCHEMA
+from quire.session import materialize, scratch_path, ship_package
+from quire.sinks.inventory import create_table, read_table, replace_older, write_batch
+from quire.sources.folder import list_files
 from quire.sources.storage import Mounts
 
-SETTINGS_FILE = "_quire_settings.json"
-# Files per micro-batch when no rate limit is given: bounds the batch a
-# backlog of millions of files would otherwise become.
-DEFAULT_FILES_PER_TRIGGER = 10_000
+STORED_LISTING = T.StructType([*LISTING_SCHEMA.fields, T.StructField("row", T.LongType())])
+#: Files of one part of a stored listing, and its bytes besides its first file.
+PART_FILES = 1000
+PART_BYTES = 1 << 30
+#: The row of a path that counts as taken without having been read.
+TAKEN = -1
 
 
 class SettingsMismatch(ValueError):
     """The checkpoint was started with another mode or page limit."""
 
 
-@dataclass(frozen=True)
-class IngestJob:
-    """Everything an ingest run needs, checked before any job starts."""
-
-    table: str                      # catalog name of the result table
-    table_path: str                 # explicit location of the table's files
-    checkpoint: str                 # checkpoint root (one per table)
-    source: str                     # published URI of the landing folder
-    mode: str = "profile"
-    dest: str | None = None         # root of trimmed copies (trim mode)
-    subfolder: str | None = None
-    max_pages: int = 10
-    version: int = 1
-    mounts: Mounts = field(default_factory=Mounts)
-    max_files_per_trigger: int | None = None
-    max_bytes_per_trigger: int | None = None
-    # Files over this many bytes become error rows without being read; the
-    # default is the largest file a binary-file scan can hold in one value.
-    size_limit: int | None = 2**31 - 1
-    flat: bool = False              # copies named by base name only
-
-    def check(self) -> None:
-        if not self.table or not str(self.table).strip():
-            raise ValueError("missing table name")
-        if not self.source or not str(self.source).strip():
-            raise ValueError("missing source")
-        if not self.table_path or not self.checkpoint:
-            raise ValueError("the table location and checkpoint must be given")
-        check_mode(self.mode)
-        if self.mode == "profile_and_trim":
-            check_trim_arguments(self.source, self.dest, self.max_pages, self.subfolder)
-        elif isinstance(self.max_pages, bool) or not isinstance(self.max_pages, int) \
-                or self.max_pages < 1:
-            raise ValueError(f"max_pages must be a positive integer, got {self.max_pages!r}")
-        if isinstance(self.version, bool) or not isinstance(self.version, int) or self.version < 1:
-            raise ValueError(f"version must be a positive integer, got {self.version!r}")
-        if self.max_files_per_trigger and self.max_bytes_per_trigger:
-            raise ValueError("set max_files_per_trigger or max_bytes_per_trigger, not both")
-
-    @property
-    def versioned_table(self) -> str:
-        return self.table if self.version == 1 else f"{self.table}_v{self.version}"
-
-    @property
-    def versioned_table_path(self) -> str:
-        return f"{self.table_path.rstrip('/')}/v{self.version}"
-
-    @property
-    def versioned_checkpoint(self) -> str:
-        return f"{self.checkpoint.rstrip('/')}/v{self.version}"
-
-    def settings(self) -> dict:
-        s = {"mode": self.mode}
-        if self.mode == "profile_and_trim":
-            s["max_pages"] = self.max_pages
-        return s
-
-
-# -- small driver-side metadata through the Hadoop file system ---------------
-
 def _fs(spark: SparkSession, uri: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return path.getFileSystem(conf), path
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
 def _read_text(spark: SparkSession, uri: str) -> str | None:
@@ -115,144 +55,167 @@ def _read_text(spark: SparkSession, uri: str) -> str | None:
         return None
     stream = fs.open(path)
     try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
 def _write_text(spark: SparkSession, uri: str, text: str) -> None:
     fs, path = _fs(spark, uri)
-    out = fs.create(path, True)
+    out = fs.create(path, False)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(text.encode()))
     finally:
         out.close()
 
 
-def _has_data(spark: SparkSession, uri: str) -> bool:
-    fs, path = _fs(spark, uri)
-    if not fs.exists(path):
-        return False
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
-
-
-def guard_settings(spark: SparkSession, job: IngestJob) -> None:
-    """Refuse settings that differ from those stored beside the checkpoint,
-    and a fresh checkpoint on a table location that already holds data."""
-    ck = job.versioned_checkpoint
-    stored = _read_text(spark, f"{ck}/{SETTINGS_FILE}")
-    wanted = job.settings()
-    if stored is None:
-        if _has_data(spark, f"{ck}/offsets"):
-            raise SettingsMismatch(
-                f"checkpoint {ck} has no stored settings; start a new version")
-        if _has_data(spark, job.versioned_table_path):
-            raise SettingsMismatch(
-                f"table location {job.versioned_table_path} already holds data but the "
-                "checkpoint is new; files taken before would be silently skipped")
-        _write_text(spark, f"{ck}/{SETTINGS_FILE}", json.dumps(wanted, sort_keys=True))
-        return
-    if json.loads(stored) != wanted:
-        raise SettingsMismatch(
-            f"checkpoint {ck} was started with {stored}, not {json.dumps(wanted, sort_keys=True)}; "
-            f"run under a new version to process every file again")
-
-
-# -- the stream --------------------------------------------------------------
-
-def ingest_rows(spark: SparkSession, job: IngestJob) -> DataFrame:
-    """The streaming DataFrame of result rows, one per path taken."""
-    per_trigger = job.max_files_per_trigger
-    if per_trigger is None and job.max_bytes_per_trigger is None:
-        per_trigger = DEFAULT_FILES_PER_TRIGGER
-    files = scan_files(spark, job.source, job.mounts, stream=True,
-                       max_files_per_trigger=per_trigger,
-                       max_bytes_per_trigger=job.max_bytes_per_trigger)
-    if job.mode == "profile":
-        rows = profile(files, job.size_limit)
-    else:
-        staged = stage_copies(
-            trimmed_rows(files, job.source, job.dest, job.max_pages, job.subfolder,
-                         flat=job.flat, size_limit=job.size_limit),
-            job.mounts, immediate=True)
-        rows = trim_status(staged)
-    return rows.dropDuplicates(["path"]).select(*RESULT_COLUMNS)
-
-
-def start_ingest(spark: SparkSession, job: IngestJob, processing_time: str | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
-    """Start the ingest; returns the running query.
-
-    Without ``processing_time`` the query takes every file present at start
-    (``availableNow``, split by the rate limits) and stops by itself; with it
-    (e.g. ``"10 seconds"``) it keeps taking new arrivals until stopped.
+def store_listing(files: DataFrame, listing: str, *, part_files: int = PART_FILES,
+                  part_bytes: int = PART_BYTES) -> None:
+    """Append ``files`` (a listing with ``row``, their order of arrival) to a
+    stored listing, in parts of at most ``part_files`` rows.
+
+    Besides its first file, a part holds ``part_bytes`` at most.  Parts appear
+    whole and in order, by their time of modification.
     """
-    job.check()
-    _, physical = job.mounts.published_root(job.source)
-    fs, path = _fs(spark, physical)
-    if not fs.exists(path):
-        raise ValueError(f"source folder {job.source} does not exist")
-    guard_settings(spark, job)
-    writer = (ingest_rows(spark, job).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", job.versioned_checkpoint)
-              .option("path", job.versioned_table_path))
-    if query_name:
-        writer = writer.queryName(query_name)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.toTable(job.versioned_table)
-
-
-def run_pipeline(spark: SparkSession, job: IngestJob,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """The whole job: landing folder in, result table and copies out.
-
-    Same as :func:`start_ingest`; returns the running query, which the
-    caller can monitor, await or stop.
+    spark = files.sparkSession
+    if "content" not in files.columns:
+        files = files.withColumn("content", F.lit(None).cast("binary"))
+    block = F.floor(F.col("row") / part_files)
+    order = Window.partitionBy("block").orderBy("row")
+    size = F.coalesce("length", F.lit(0))
+    parts = files.select(*STORED_LISTING.names).withColumn("block", block).withColumn(
+        "cut", F.floor(F.sum(size).over(order) / part_bytes))
+    staged = scratch_path(spark, "arriving")
+    parts.write.partitionBy("block", "cut").parquet(staged)
+    fs, folder = _fs(spark, staged)
+    jvm = spark.sparkContext._jvm
+    fs.mkdirs(_fs(spark, listing)[1])
+    number = lambda status: int(status.getPath().getName().partition("=")[2])
+    inner = lambda path: sorted((s for s in fs.listStatus(path) if "=" in s.getPath().getName()), key=number)
+    now, name = jvm.java.lang.System.currentTimeMillis(), uuid.uuid4().hex
+    found = [f.getPath() for b in inner(folder) for c in inner(b.getPath()) for f in fs.listStatus(c.getPath())
+             if f.getPath().getName().endswith(".parquet")]
+    for k, path in enumerate(found):
+        fs.setTimes(path, now + k, -1)
+        fs.rename(path, _fs(spark, f"{listing}/{now}-{name}-{k:09d}.parquet")[1])
+
+
+def stream_listing(spark: SparkSession, listing: str, parts_per_trigger: int | None = None) -> DataFrame:
+    """The rows of a stored listing as a stream, in the order its parts arrived."""
+    reader = spark.readStream.schema(STORED_LISTING).option("maxFileAge", "36500d")
+    if parts_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", parts_per_trigger)
+    return reader.parquet(listing)
+
+
+def _first_rows(path: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first row of a path that wasn't taken before."""
+    first = min((f.loc[[f["row"].idxmin()]] for f in frames), key=lambda f: f["row"].iloc[0])
+    if not state.exists:
+        state.update((True,))
+        if first["row"].iloc[0] != TAKEN:
+            yield first
+
+
+@dataclass(frozen=True)
+class Ingest:
+    """An ingest into a named table at an explicit location.
+
+    ``listing`` is a stored listing.  With ``in_place``, its files are opened by
+    path, where ``mounts`` says; otherwise it holds their bytes.
     """
-    return start_ingest(spark, job, processing_time)
-
-
-def run_once(spark: SparkSession, job: IngestJob) -> StreamingQuery:
-    """Take every file present now, wait until committed, return the query."""
-    q = start_ingest(spark, job)
-    q.awaitTermination()
-    return q
-
-
-def read_result(spark: SparkSession, job: IngestJob) -> DataFrame:
-    """The job's result table read back from its location as a batch."""
-    return spark.read.schema(RESULT_SCHEMA).parquet(job.versioned_table_path).select(*RESULT_COLUMNS)
-
-
-def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent micro-batch: files taken, rows written (the new
-    paths that passed de-duplication), durations, and the backlog the source
-    reports when it reports one."""
-    rows = []
-    for p in query.recentProgress:
-        d = p if isinstance(p, dict) else json.loads(p.json)
-        dur = d.get("durationMs") or {}
-        src = (d.get("sources") or [{}])[0]
-        written = (d.get("sink") or {}).get("numOutputRows")
-        if written in (None, -1):
-            ops = d.get("stateOperators") or []
-            written = ops[0].get("numRowsUpdated") if ops else None
-        metrics = src.get("metrics") or {}
-        backlog = metrics.get("numFilesOutstanding") or metrics.get("backlog")
-        rows.append((int(d.get("batchId", -1)), d.get("timestamp"),
-                     int(src.get("numInputRows") or 0),
-                     None if written is None else int(written),
-                     int(dur.get("triggerExecution") or 0), int(dur.get("addBatch") or 0),
-                     int(dur.get("getBatch") or 0),
-                     None if backlog is None else int(backlog)))
-    schema = ("batch_id long, timestamp string, files_taken long, rows_written long, "
-              "trigger_ms long, add_batch_ms long, list_files_ms long, backlog long")
-    return spark.createDataFrame(rows, schema).withColumn("timestamp", F.to_timestamp("timestamp"))
+
+    listing: str
+    table: str
+    table_path: str
+    checkpoint: str
+    mode: str = "profile"
+    source: str | None = None
+    dest: str | None = None
+    subfolder: str | None = None
+    max_pages: int = 10
+    mounts: Mounts = field(default_factory=Mounts)
+    parts_per_trigger: int = 1
+    in_place: bool = False
+
+    def _name(self, spark: SparkSession) -> str:
+        """Check the settings against the checkpoint's; what its partitions begin with."""
+        if not self.table.strip():
+            raise ValueError("missing table name")
+        check_mode(self.mode)
+        settings = {"mode": self.mode}
+        if self.mode != "profile":
+            check_trim_arguments(self.source, self.dest, self.max_pages, self.subfolder)
+            settings["max_pages"] = self.max_pages
+        stored = _read_text(spark, f"{self.checkpoint}/settings.json")
+        if stored is None:
+            stored = json.dumps({"name": f"ingest-{uuid.uuid4().hex}", "settings": settings})
+            _write_text(spark, f"{self.checkpoint}/settings.json", stored)
+        if json.loads(stored)["settings"] != settings:
+            raise SettingsMismatch(f"checkpoint {self.checkpoint} was started with {stored}")
+        return json.loads(stored)["name"]
+
+    def count_as_taken(self, paths: DataFrame) -> None:
+        """Have the ingest pass over the paths in column ``path``."""
+        store_listing(paths.select("path").distinct().select(
+            "path", F.lit(None).cast("timestamp").alias("modificationTime"), F.lit(0).cast("long").alias("length"),
+            F.lit(TAKEN).cast("long").alias("row")), self.listing, part_files=1 << 40)
+
+    def find_new_files(self, spark: SparkSession) -> None:
+        """Add the files of the landing folder ``source`` that the listing doesn't
+        hold to it; for an ingest ``in_place``."""
+        files, last = list_files(spark, self.source, self.mounts), 0
+        fs, path = _fs(spark, self.listing)
+        if fs.exists(path) and len(fs.listStatus(path)):
+            known = spark.read.schema(STORED_LISTING).parquet(self.listing)
+            last = (known.agg(F.max("row")).first()[0] or 0) + 1
+            files = files.join(known.select("path"), "path", "left_anti")
+        files = materialize(files, "new-files")
+        if not files.isEmpty():
+            store_listing(files.withColumn("row", F.monotonically_increasing_id() + last), self.listing)
+
+    def start(self, spark: SparkSession, processing_time: str | None = None) -> StreamingQuery:
+        """Start the ingest and return the running query.  It ends once every
+        row present is taken, or keeps running if ``processing_time`` is given."""
+        name = self._name(spark)
+        ship_package(spark)
+        create_table(spark, self.table, self.table_path)
+        fs, path = _fs(spark, self.listing)
+        fs.mkdirs(path)
+
+        def take(new: DataFrame, number: int) -> None:
+            self.take(new, f"{name}-{number}")
+
+        rows = stream_listing(spark, self.listing, self.parts_per_trigger).select(
+            "path", "row", F.col("_metadata.file_path").alias("part"))
+        new = rows.groupBy("path").applyInPandasWithState(
+            _first_rows, "path string, row long, part string", "taken boolean", "append",
+            GroupStateTimeout.NoTimeout)
+        writer = new.writeStream.foreachBatch(take).option("checkpointLocation", f"{self.checkpoint}/stream")
+        if processing_time:
+            return writer.trigger(processingTime=processing_time).start()
+        return writer.trigger(availableNow=True).start()
+
+    def take(self, new: DataFrame, batch: str) -> None:
+        """Process the files behind new rows (``path``, ``row``, ``part``) and make
+        their results the partition ``batch``."""
+        spark = new.sparkSession
+        new = materialize(new, "new-paths")
+        parts = [unquote(r.part) for r in new.select("part").distinct().collect()]  # parts_per_trigger at most
+        if not parts:
+            return
+        files = spark.read.schema(STORED_LISTING).parquet(*parts).join(
+            checked_broadcast(new.select("path", "row")), ["path", "row"], "left_semi")
+        columns = [c for c in LISTING_SCHEMA.names if not (self.in_place and c == "content")]
+        write_batch(spark, process_by_mode(files.select(*columns), self.mode, self.source, self.dest, self.max_pages,
+                                           self.subfolder, self.mounts), self.table, batch)
+
+    def run(self, spark: SparkSession) -> None:
+        self.start(spark).awaitTermination()
+
+    def merge(self, spark: SparkSession) -> None:
+        """Let the rows that this ingest has written take the place of all others with their ids."""
+        replace_older(spark, self.table, self._name(spark))
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return read_table(spark, self.table)

@@ -24,6 +24,7 @@ def test_profile_and_ingest_from_the_command_line(spark, workdir):
             "--table-path", os.path.join(workdir, "t"), "--checkpoint", os.path.join(workdir, "c"),
             "--source", land]
     assert main(args) == 0
-    assert spark.read.parquet(os.path.join(workdir, "t", "v1")).count() == 2
+    assert main(args) == 0
+    assert spark.table(args[2]).count() == 2
     with pytest.raises(ValueError):
         main(args[:-2] + ["--source", land, "--mode", "Profile"])

@@ -5,7 +5,7 @@ import os
 
 from quire.functions.paths import file_id
 from quire.plans import queries as q
-from quire.sinks.inventory import append_rows, merge_into_table
+from quire.sinks.inventory import append_rows, merge_into_table, read_table
 
 
 def tables(spark, data_dir, folder="odd"):
@@ -77,14 +77,15 @@ def test_append_and_merge_into_table(spark, data_dir, workdir):
     half = hist.limit(10)
     append_rows(spark, half, name, location)
     append_rows(spark, hist, name, location)
-    assert spark.newSession().read.parquet(location).count() == 10 + hist.count()
+    assert read_table(spark.newSession(), name).count() == 10 + hist.count()
     fresh = q.profile_landed_files(spark, d).dropDuplicates(["id"])
-    before = spark.read.table(name).collect()
-    new_location = merge_into_table(spark, name, fresh)
-    after = spark.read.table(name).collect()
+    before = read_table(spark, name).collect()
+    merge_into_table(spark, name, fresh)
+    after = read_table(spark, name).collect()
     fresh_rows = {r.id: r for r in fresh.collect()}
     assert len(after) == len({r.id for r in before} | set(fresh_rows))
     for r in after:
         if r.id in fresh_rows:
             assert r == fresh_rows[r.id]
-    assert os.path.exists(location) and new_location != location
+    merge_into_table(spark, name, fresh)
+    assert read_table(spark, name).count() == len(after)

@@ -175,3 +175,14 @@ def test_broken_offsets_are_recovered_but_cut_off_files_are_not():
     assert _pdf.count_pages(shifted) == 4
     with pytest.raises(_pdf.PdfError):
         _pdf.count_pages(data[: len(data) * 2 // 3])
+
+
+def test_update_cut_off_at_any_point_is_unreadable():
+    data = pdfs.incremental(5, +1)
+    first = data.index(b"%%EOF") + 5
+    whole = data.rstrip()
+    assert _pdf.count_pages(whole) == _pdf.count_pages(data)
+    for at in range(first, len(whole)):
+        if data[first:at].strip():
+            with pytest.raises(_pdf.PdfError):
+                _pdf.count_pages(data[:at])

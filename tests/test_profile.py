@@ -186,7 +186,7 @@ def test_write_trimmed_files_reports_each_readable_pdf(spark, workdir):
 
 
 def test_check_copies_reads_back_what_was_written(spark, workdir):
-    from quire.sources.files import scan_files
+    from quire.sources.folder import list_files
     dest = os.path.join(workdir, "out")
     m = Mounts({"file:/out": dest})
     res = prof.profile_and_trim(listing(spark, odd_rows()), "file:/land", "file:/out", 3, mounts=m)
@@ -194,7 +194,7 @@ def test_check_copies_reads_back_what_was_written(spark, workdir):
     with open(os.path.join(dest, "a", "one.pdf"), "wb") as fh:
         fh.write(b"damaged")
     check = {r.trimmed_path: r for r in
-             prof.check_copies(res, scan_files(spark, "file:/out", m)).collect()}
+             prof.check_copies(res, list_files(spark, "file:/out", m), m).collect()}
     assert check["file:/out/a/eleven.PDF"].ok and check["file:/out/a/eleven.PDF"].copy_pages == 3
     assert not check["file:/out/a/one.pdf"].ok and check["file:/out/a/one.pdf"].copy_pages is None
 

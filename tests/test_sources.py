@@ -1,11 +1,13 @@
 """Folder scans, published roots, listing order."""
 
 import os
-import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from quire.sources.files import file_listing, scan_files, with_listing_order
+from quire.sources import folder
+from quire.sources.files import file_listing, with_listing_order
+from quire.sources.folder import list_files
 from quire.sources.storage import Mounts, strip_file_scheme
 
 
@@ -17,20 +19,35 @@ def test_mounts_map_published_roots():
     assert strip_file_scheme("file:/a") == "/a" and strip_file_scheme("FILE:/a") == "FILE:/a"
 
 
-def test_scan_reports_published_paths_and_keeps_names(spark, workdir):
+def test_every_file_is_listed(spark, workdir):
     # made-up files with awkward names
-    names = ["a b.pdf", "100% done.pdf", "#1.PDF", "café.pdf", "x[1].pdf", "deep/er/z.txt"]
+    names = ["a b.pdf", "100% done.pdf", "#1.PDF", "café.pdf", "x[1].pdf", "deep/er/z.txt", "_a", ".b", "deep/.c/_d"]
     for n in names:
         p = os.path.join(workdir, n)
         os.makedirs(os.path.dirname(p), exist_ok=True)
         with open(p, "wb") as fh:
-            fh.write(b"made up " + n.encode())
-        os.utime(p, (time.time(), time.time()))
-    df = scan_files(spark, "file:/mnt/landing", Mounts({"file:/mnt/landing": workdir}))
-    got = sorted(r.path for r in df.collect())
-    assert got == sorted("file:/mnt/landing/" + n for n in names)
-    listing = file_listing(df)
-    assert listing.columns == ["modificationTime", "path", "length"]
+            fh.write(b"made up " + n.encode() if n != "_a" else b"")
+        os.utime(p, ns=(1_700_000_000_123_456_000,) * 2)
+    df = list_files(spark, "file:/mnt/landing", Mounts({"file:/mnt/landing": workdir}))
+    rows = df.select("path", "length", F.unix_micros("modificationTime").alias("t")).collect()
+    assert sorted(r.path for r in rows) == sorted("file:/mnt/landing/" + n for n in names)
+    assert {r.t for r in rows} == {1_700_000_000_123_456} and min(r.length for r in rows) == 0
+    assert file_listing(df).columns == ["modificationTime", "path", "length"]
+
+
+def test_folders_are_parted_for_listing(workdir):
+    for n in range(40):
+        os.makedirs(f"{workdir}/{n % 3}/{n}/deep")
+        with open(f"{workdir}/{n % 3}/{n}/deep/x", "wb"):
+            pass
+    reader = folder.FolderReader(workdir, "file:/in")
+    for tasks in (1, 10, 1000):
+        folder.LISTING_TASKS = tasks
+        paths = [p for part in reader.partitions() for b in reader.read(part) for p in b["path"].to_pylist()]
+        assert sorted(paths) == sorted(f"file:/in/{n % 3}/{n}/deep/x" for n in range(40))
+    folder.LISTING_TASKS = 200
+    with pytest.raises(FileNotFoundError):
+        folder.FolderReader(f"{workdir}/none", "file:/in").partitions()
 
 
 def test_listing_order_follows_stored_rows(spark, data_dir):
