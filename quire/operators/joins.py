@@ -2,6 +2,7 @@
 
 * :func:`checked_broadcast` broadcasts a side only after counting it against
   a bound, and otherwise leaves the join to a shuffle.
+* :func:`join_in_place` never moves its large side, however many keys there are.
 * :func:`skew_safe_lookup` attaches one-row-per-key facts to a large table
   whose keys may be heavily repeated (a single path asked for by a third of
   all requests).  The hottest keys are found with a partially aggregated
@@ -11,6 +12,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +59,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if n <= bound else df
 
 
+def join_in_place(rows: DataFrame, keys: DataFrame, on: list[str], how: str = "left_semi",
+                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``rows`` joined with ``keys`` without moving any of ``rows``, which may hold
+    whole files.  The keys are broadcast; if there are more than ``max_rows``, in
+    several parts, each of which scans ``rows`` once.  ``how`` may be
+    ``left_semi`` or ``inner``.  Pass materialized keys."""
+    bound = max(1, min(max_rows, DEFAULT_BROADCAST_BYTES // _row_width(keys.schema)))
+    parts = max(1, -(-keys.count() // bound))
+    part = F.pmod(F.xxhash64(*on), F.lit(parts))
+    joined = [rows.join(F.broadcast(keys.where(part == k)), on, how) for k in range(parts)]
+    return reduce(DataFrame.unionByName, joined)
+
+
 def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
                      hot_rows: int = DEFAULT_HOT_ROWS,
                      max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,

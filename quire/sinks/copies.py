@@ -13,14 +13,15 @@ writer works in two phases:
 1. *stage*: each row writes its copy to ``.quire-<id>.stage`` beside the
    target (one name per file version), with no shuffle of bytes;
 2. *commit*: a shuffle of narrow rows picks the newest version per target;
-   its stage file is renamed onto the target and the others are removed.
-
-A stream takes each path once, so it commits immediately instead.
+   its stage file is renamed onto the target and the others are removed.  The
+   digest of each staged copy is recorded, so a commit that is repeated can tell
+   its own work from an old copy, and a lost stage file is an error.
 """
 
 from __future__ import annotations
 
 import errno
+import hashlib
 import os
 import uuid
 
@@ -34,6 +35,7 @@ from quire.session import ship_package
 from quire.sources.storage import Mounts
 
 WRITE_STATUS_FIELDS = [
+    T.StructField("copy_sha256", T.StringType(), True),
     T.StructField("written", T.BooleanType(), True),
     T.StructField("write_error", T.StringType(), True),
 ]
@@ -84,6 +86,7 @@ def _writer(mounts: Mounts, immediate: bool):
             copy_errors = (cols["copy_error"].to_pylist() if "copy_error" in cols
                            else [None] * len(targets))
             written, errors = [], []
+            digests = [hashlib.sha256(c.as_buffer()).hexdigest() if c.is_valid else None for c in copies]
             for i, target in enumerate(targets):
                 data = copies[i].as_py() if copies[i].is_valid else None
                 if data is None and copy_errors[i] is not None:
@@ -109,8 +112,9 @@ def _writer(mounts: Mounts, immediate: bool):
             keep = [n for n in batch.schema.names if n != "copy"]
             arrays = [batch.column(n) for n in keep]
             yield pa.RecordBatch.from_arrays(
-                arrays + [pa.array(written, pa.bool_()), pa.array(errors, pa.string())],
-                names=keep + ["written", "write_error"])
+                arrays + [pa.array(digests, pa.string()), pa.array(written, pa.bool_()),
+                          pa.array(errors, pa.string())],
+                names=keep + [f.name for f in WRITE_STATUS_FIELDS])
     return write_batches
 
 
@@ -119,7 +123,7 @@ def stage_copies(rows: DataFrame, mounts: Mounts | None = None, immediate: bool
 
     ``rows`` needs ``id``, ``target`` and ``copy``; every other column passes
     through.  The result drops ``copy`` and adds ``written`` (NULL where there
-    was nothing to write) and ``write_error``.  Lazy: the writes happen when
+    was nothing to write), ``copy_sha256`` and ``write_error``.  Lazy: the writes happen when
     the result is computed, so callers checkpoint it once.
     """
     ship_package(rows.sparkSession)
@@ -129,22 +133,29 @@ def stage_copies(rows: DataFrame, mounts: Mounts | None = None, immediate: bool
     return rows.mapInArrow(_writer(mounts, immediate), out_schema)
 
 
+def _sha256(local: str) -> str:
+    with open(local, "rb") as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()
+
+
 def _committer(mounts: Mounts):
     def commit(batches):
         for batch in batches:
             targets = batch.column("target").to_pylist()
             ids = batch.column("id").to_pylist()
             winners = batch.column("winner_id").to_pylist()
+            digests = batch.column("copy_sha256").to_pylist()
             done = []
-            for target, vid, win in zip(targets, ids, winners):
+            for target, vid, win, digest in zip(targets, ids, winners, digests):
                 local = mounts.local_path(target)
                 stage = _stage_name(local, vid)
                 if vid == win:
                     try:
                         os.replace(stage, local)
                     except FileNotFoundError:
-                        if not os.path.exists(local):
-                            raise
+                        # fine if an earlier attempt has moved it here already
+                        if not os.path.isfile(local) or _sha256(local) not in digest:
+                            raise FileNotFoundError(f"the staged copy of {target} is lost") from None
                 else:
                     try:
                         os.remove(stage)
@@ -170,10 +181,11 @@ def commit_copies(staged: DataFrame, mounts: Mounts | None = None) -> int:
     ship_package(staged.sparkSession)
     mounts = mounts or Mounts()
     versions = (staged.where(F.col("written"))
-                .select("target", "id", "modificationTime")
+                 .select("target", "id", "modificationTime", "copy_sha256")
                 .distinct())
     winners = (versions.groupBy("target")
                .agg(F.max_by("id", F.struct("modificationTime", "id")).alias("winner_id")))
-    plan = skew_safe_lookup(versions, winners, "target", "inner").select("target", "id", "winner_id")
+    plan = skew_safe_lookup(versions, winners, "target", "inner").select(
+        "target", "id", "winner_id", "copy_sha256")
     out = plan.mapInArrow(_committer(mounts), "target string, committed boolean")
     return out.where(F.col("committed")).select("target").distinct().count()

@@ -4,8 +4,8 @@ A path names a file when, with one leading ``file:`` removed, it equals a
 listed file's path (also without ``file:``), byte for byte.  Of several
 versions the newest is used.  The job never shuffles file bytes: requested
 paths are reduced to distinct keys first, the newest version per key is
-chosen on narrow listing rows, and the bytes are fetched through a
-size-checked broadcast of those (key, time) pairs.  Each distinct file is
+chosen on narrow listing rows, and the bytes are fetched where they lie, by
+a broadcast of those (key, time) pairs, in parts if they are many.  Each distinct file is
 parsed once; the per-key results are then attached to every request with a
 skew-safe lookup, because a handful of paths may account for a large share
 of all requests.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.paths import file_id, is_pdf, normalize_path
-from quire.operators.joins import checked_broadcast, skew_safe_lookup
+from quire.operators.joins import join_in_place, skew_safe_lookup
 from quire.operators.pdf_udfs import page_count
 from quire.operators.spread import spread_small_input
 from quire.schemas import NOT_FOUND_PREFIX, NOT_PDF_ERROR, TOO_LARGE_PREFIX
@@ -41,7 +41,7 @@ def file_matches(paths: DataFrame, files: DataFrame, path_col: str = "path") ->
     """
     wanted = _requested_keys(paths, path_col)
     found = materialize(files.select(normalize_path("path").alias("_key"))
-                        .join(checked_broadcast(wanted), "_key", "left_semi")
+                        .transform(lambda listed: join_in_place(listed, wanted, ["_key"]))
                         .distinct().withColumn("_found", F.lit(True)), "found-keys")
     req = paths.withColumn("_key", normalize_path(path_col))
     out = skew_safe_lookup(req, found, "_key", "left")
@@ -60,13 +60,12 @@ def profile_distinct_paths(paths: DataFrame, files: DataFrame, path_col: str = "
     """
     wanted = _requested_keys(paths, path_col)
     listed = files.select(normalize_path("path").alias("_key"), "modificationTime")
-    newest = (listed.join(checked_broadcast(wanted), "_key", "left_semi")
+    newest = (join_in_place(listed, wanted, ["_key"])
               .groupBy("_key").agg(F.max("modificationTime").alias("modificationTime")))
     newest = materialize(newest, "newest-versions")
-    chosen = checked_broadcast(newest.where(is_pdf(F.col("_key"))))
-    with_bytes = (spread_small_input(files).withColumn("_key", normalize_path("path"))
-                  .where(is_pdf(F.col("_key")))
-                  .join(chosen, ["_key", "modificationTime"], "inner"))
+    with_bytes = join_in_place(
+        spread_small_input(files).withColumn("_key", normalize_path("path")).where(is_pdf(F.col("_key"))),
+        newest.where(is_pdf(F.col("_key"))), ["_key", "modificationTime"])
     too_big = (F.col("length") > F.lit(int(size_limit))) if size_limit is not None else F.lit(False)
     parsed = with_bytes.select(
         "_key", "length", too_big.alias("_too_big"),

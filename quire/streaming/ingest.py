@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quire.operators.joins import checked_broadcast
+from quire.operators.joins import join_in_place
 from quire.operators.profile import check_mode, check_trim_arguments, process_by_mode
 from quire.schemas import LISTING_SCHEMA
 from quire.session import materialize, scratch_path, ship_package
@@ -204,8 +204,8 @@ class Ingest:
         parts = [unquote(r.part) for r in new.select("part").distinct().collect()]  # parts_per_trigger at most
         if not parts:
             return
-        files = spark.read.schema(STORED_LISTING).parquet(*parts).join(
-            checked_broadcast(new.select("path", "row")), ["path", "row"], "left_semi")
+        files = join_in_place(spark.read.schema(STORED_LISTING).parquet(*parts), new.select("path", "row"),
+                              ["path", "row"])
         columns = [c for c in LISTING_SCHEMA.names if not (self.in_place and c == "content")]
         write_batch(spark, process_by_mode(files.select(*columns), self.mode, self.source, self.dest, self.max_pages,
                                            self.subfolder, self.mounts), self.table, batch)
