@@ -399,7 +399,12 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, id_colum
 
 def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that stay, one of each group, with all their columns.
-    Rows that repeat an id stay or go together."""
-    marks = near_duplicates(docs, id_column=id_column, text_column=text_column)
-    gone = materialize(marks.where("NOT kept").select(id_column), "near-duplicates")
-    return docs.join(gone, id_column, "left_anti").select(*docs.columns)
+    Rows that repeat an id and its text stay or go together; rows that share
+    an id but not the text are documents of their own, and so are rows without
+    an id."""
+    # ids may repeat, so a row is known by its id and text
+    row = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    marks = near_duplicates(docs.select(row.alias("row"), text_column), id_column="row", text_column=text_column)
+    gone = materialize(marks.where("NOT kept").select("row.*").distinct(), "near-duplicates").toDF("gone_id", "gone_text")
+    same = F.col(id_column).eqNullSafe(F.col("gone_id")) & (F.xxhash64(text_column) == F.col("gone_text"))
+    return docs.join(gone, same, "left_anti")

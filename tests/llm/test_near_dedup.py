@@ -72,6 +72,17 @@ def test_families_are_found(spark, groups):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_rows_with_repeated_and_missing_ids(spark):
+    """Made-up texts: a copy goes, but no other text that has its id."""
+    text = [" ".join(f"w{k}x{i}" for i in range(60)) for k in range(4)]
+    rows = [(1, text[0]), (5, text[0] + " end"), (5, text[1]), (None, text[2]), (None, text[2] + " end"),
+            (None, text[3]), (7, None), (7, ""), (7, None)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, row int")
+    kept = [(r.doc_id, r.text) for r in near_dedup.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 7 and (1, text[0]) in kept and (5, text[1]) in kept and (None, text[3]) in kept
+    assert sum(t in (text[2], text[2] + " end") for _, t in kept) == 1
+
+
 def test_copies_among_many_texts_with_a_common_passage(spark):
     """Made-up documents in pairs; all share two thirds of their words, so that
     their buckets are large and hold many groups."""
