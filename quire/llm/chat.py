@@ -26,6 +26,11 @@ def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
+def escape_role(role: Column) -> Column:
+    """A role in one line: a line break in it is written as ``<|n|>``."""
+    return F.replace(escape(role), F.lit("\n"), F.lit("<|n|>"))
+
+
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
@@ -44,7 +49,7 @@ def format_conversations(turns: DataFrame, *, id_column: str = "conv_id", turn_c
     """
     gathered = turns.groupBy(F.col(id_column)).agg(F.array_sort(F.collect_list(F.struct(
         F.coalesce(F.col(turn_column).cast("long"), F.lit(-(1 << 63))).alias("turn"),
-        escape(F.coalesce(F.col(role_column), F.lit(""))).alias("role"),
+        escape_role(F.coalesce(F.col(role_column), F.lit(""))).alias("role"),
         escape(F.coalesce(F.col(text_column), F.lit(""))).alias("text")))).alias("turns"))
     # a run begins where the role differs from the turn before
     begins = F.expr("filter(sequence(0, size(turns) - 1),"
@@ -84,6 +89,6 @@ def read_turns(formatted: Column) -> Column:
         role = F.substring_index(run, "\n", 1)
         body = F.regexp_replace(F.substr(run, F.char_length(role) + 2), r"<\|end\|>\n$", "")
         return F.transform(F.split(body, r"<\|part\|>"), lambda text: F.struct(
-            unescape(role).alias("role"), unescape(text).alias("text")))
+            unescape(F.replace(role, F.lit("<|n|>"), F.lit("\n"))).alias("role"), unescape(text).alias("text")))
 
     return F.flatten(F.transform(runs, turns_of))

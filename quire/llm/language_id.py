@@ -119,7 +119,7 @@ def learn_languages(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     usable = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                          F.col(language_column).alias("lang")).where(
         ~held_out(F.col("id")) & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count")).limit(1000).collect()}
+    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
         return None
     frequency = count_slots(usable.select("text"), _present, SLOTS)

@@ -136,8 +136,9 @@ def link_vectors(vectors: DataFrame, *, threshold: float = 0.93, id_column: str
     # scaled by the largest number, so that squares neither vanish nor overflow
     rows = rows.withColumn("v", F.when(usable, F.transform("v", lambda x: x / largest)))
     space = F.struct("label", F.size("v").alias("size"))
+    # the label's length parts it from the numbers
     rows = rows.withColumn("key", F.when(F.col("v").isNotNull(), F.sha2(F.concat_ws(
-        " ", "label", F.col("v").cast("array<string>")), 256)))
+        " ", F.length("label"), "label", F.col("v").cast("array<string>")), 256)))
     classes = materialize(
         rows.where("v IS NOT NULL").groupBy("key")
         .agg(F.first(space).alias("space"), F.first("v").alias("v"), F.min("id").alias("least"),

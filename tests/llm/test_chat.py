@@ -14,7 +14,7 @@ TURNS = [
     (1, 3, "assistant", "<|part|>"), (1, 4, "assistant", "<\\|end|> <\\\\|x <"), (1, 5, "user", None),
     (2, 1, "assistant", "b"), (2, 0, "assistant", "a"), (2, 0, "assistant", "a"),
     (3, None, None, None), (3, 2, "assistant", "$1 \\ \n\n"), (None, 0, "user", "lost"),
-    (4, 0, "<|role|>\\", "😀 é"), (4, 1, "assistant", "😀|"),
+    (5, 0, "us\ner", "x"), (5, 1, "<|n|>\n", "y"), (5, 2, "us", "er\nz"), (4, 0, "<|role|>\\", "😀 é"), (4, 1, "assistant", "😀|"),
 ]
 
 

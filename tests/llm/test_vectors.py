@@ -53,6 +53,12 @@ def test_empty_and_repeated(spark):
     assert [(r.n_links, r.component_id) for r in rows] == [(2, 1)] * 3
 
 
+def test_labels_that_look_like_numbers(spark):
+    rows = [(1, [1.0, 1.0], "x"), (2, [1.0], "x 1.0"), (3, [1.0], "x 1.0")]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert {r.vec_id: r.n_links for r in found.collect()} == {1: 0, 2: 1, 3: 1}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (200, 201)]
     links += [(500 - k, 500 - (k * 7) % 50) for k in range(1, 50)]
