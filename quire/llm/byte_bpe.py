@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.llm.recent import RecentlyUsed
+from quire.llm.recent import RecentlyUsed, held
 from quire.llm.tokenizing import pieces, portions
 from quire.session import ship_package
 
@@ -138,17 +138,6 @@ class ByteEncoder:
         return b"".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_ENCODERS: dict[int, ByteEncoder] = {}
-
-
-def _worker_encoder(ranks: dict[bytes, int]) -> ByteEncoder:
-    key = hash(frozenset(ranks.items()))
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = ByteEncoder(ranks)
-    return _ENCODERS[key]
-
-
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], *, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """Per document its id, ``ids`` (the whole text's tokens as little-endian
@@ -159,12 +148,12 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], *, id_column: str
     null or repeated; an empty table gives no rows.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, name = docs.sparkSession.sparkContext.broadcast(ranks), ("byte BPE", hash(frozenset(ranks.items())))
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType),
                            T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.BinaryType())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(shared.value)
+        encoder = held(name, lambda: ByteEncoder(shared.value))
         for batch in batches:
             at = 0
             for texts in portions(t.as_py() for t in batch["text"]):

@@ -10,6 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.recent import forget
+
 PAGE = 1 << 16
 
 
@@ -25,6 +27,7 @@ def count_slots(texts: DataFrame, features: Callable[[pa.Array], Iterable[np.nda
     by page in two steps, so no task or the driver holds more than a few."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         total = np.zeros(-(-slots // PAGE) * PAGE, np.int64)
         for batch in batches:
             for named in features(batch[0]):

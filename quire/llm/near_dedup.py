@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.components import components
 from quire.llm.counting import count_slots
+from quire.llm.recent import forget
 from quire.operators.joins import skew_safe_lookup
 from quire.session import materialize, ship_package
 
@@ -192,6 +193,7 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
     sorted 32-bit hashes with repeats, ``bands``, and ``draws`` cut to 16 bits."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         sampler = WeightedSampler(BANDS * BAND_DRAWS)
         for batch in batches:
             for at, doc, hashes, counts in _bags(batch["text"]):

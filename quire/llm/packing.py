@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.llm.tokenizing import worker_encoder
+from quire.llm.tokenizing import CACHE_BYTES, worker_encoder
 from quire.session import ship_package
 
 SEQUENCE_LENGTH = 4096
@@ -50,7 +50,7 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[in
 
 def pack_documents(docs: DataFrame, definition: str, *, end_id: int = 2,
                    sequence_length: int = SEQUENCE_LENGTH,
-                   documents_per_group: int = DOCUMENTS_PER_GROUP,
+                   documents_per_group: int = DOCUMENTS_PER_GROUP, cache_bytes: int = CACHE_BYTES,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per piece: where it lies in its document and in its sequence,
     and its token ids.
@@ -62,6 +62,8 @@ def pack_documents(docs: DataFrame, definition: str, *, end_id: int = 2,
     32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset``, where
     the pieces of a sequence follow each other without gaps from 0.
 
+    A worker keeps up to ``cache_bytes`` of what it has learned about words.
+
     A null text counts as empty and gives one piece holding just ``end_id``;
     null and repeated ids are kept as they are, each row being a document of
     its own.  An empty table gives no rows.  Other columns are ignored.
@@ -85,7 +87,7 @@ def pack_documents(docs: DataFrame, definition: str, *, end_id: int = 2,
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("position")
-        encoded = worker_encoder(shared.value).encode(group["text"].to_pylist())
+        encoded = worker_encoder(shared.value, cache_bytes).encode(group["text"].to_pylist())
         owner, starts, pieces, totals = [], [], [], []
         step = 4 * sequence_length
         for row, ids in enumerate(encoded):

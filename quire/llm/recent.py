@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
+from typing import Any
 
 # What a pair of short strings takes in a dictionary besides their characters.
 ENTRY_BYTES = 200
@@ -39,3 +40,20 @@ class RecentlyUsed:
         self.now.update(entries)
         self.held += (ENTRY_BYTES * len(entries) + sum(map(len, entries))
                       + sum(map(len, entries.values())))
+
+
+_HELD: dict[Hashable, Any] = {}
+
+
+def held(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What this worker keeps from task to task, made when first asked for.
+    There is one such thing at a time, since workers outlive the jobs they serve."""
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
+def forget() -> None:
+    """Give the memory of earlier jobs back; for tasks that need it themselves."""
+    _HELD.clear()

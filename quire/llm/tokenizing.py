@@ -25,7 +25,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quire.llm.recent import RecentlyUsed
+from quire.llm.recent import RecentlyUsed, held
 
 PORTION = 1_500_000
 #: Memory of a worker for what it has learned.
@@ -160,14 +160,7 @@ class WordwiseEncoder:
         self.words.add({w: raw[a:b] for w, a, b in zip(ordered, begins, stops)})
 
 
-_ENCODERS: dict[int, WordwiseEncoder] = {}
-
-
-def worker_encoder(definition: str) -> WordwiseEncoder:
+def worker_encoder(definition: str, cache_bytes: int = CACHE_BYTES) -> WordwiseEncoder:
     """This worker's encoder for a definition, kept from task to task with
     what it has learned."""
-    key = hash(definition)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordwiseEncoder(definition)
-    return _ENCODERS[key]
+    return held((hash(definition), cache_bytes), lambda: WordwiseEncoder(definition, cache_bytes))

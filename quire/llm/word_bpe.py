@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from quire.llm.recent import RecentlyUsed
+from quire.llm.recent import RecentlyUsed, held
 from quire.llm.tokenizing import portions, split_at_breaks
 from quire.session import ship_package
 
@@ -140,17 +140,6 @@ class WordBpe:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), strings), " ")
 
 
-_CODECS: dict[int, WordBpe] = {}
-
-
-def _worker_codec(definition: str) -> WordBpe:
-    key = hash(definition)
-    if key not in _CODECS:
-        _CODECS.clear()
-        _CODECS[key] = WordBpe(definition)
-    return _CODECS[key]
-
-
 def encode_documents(docs: DataFrame, definition: str, *, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """Per document its id, ``ids`` (little-endian unsigned 32-bit integers) and
@@ -167,7 +156,7 @@ def encode_documents(docs: DataFrame, definition: str, *, id_column: str = "doc_
                            T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _worker_codec(shared.value)
+        codec = held(("word BPE", hash(shared.value)), lambda: WordBpe(shared.value))
         for batch in batches:
             at = 0
             for texts in portions(t.as_py() for t in batch["text"]):
