@@ -49,7 +49,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of 4096 ids, one row per piece of a document."""
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # workers share their memory with what the stages before have left in the executor
-    return packing.pack_documents(docs, definition, cache_bytes=64 << 20)
+    return packing.pack_documents(docs, definition, documents_per_group=1024, cache_bytes=64 << 20)
 
 
 STAGES = [
