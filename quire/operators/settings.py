@@ -96,6 +96,27 @@ def settings_mismatch(settings: DataFrame, id_col: str = "setting_id") -> DataFr
     return joined.select(F.col(id_col), (F.col("_settings") == F.col("_first")).alias("accepted"))
 
 
+def accepted_jobs(settings: DataFrame, id_col: str = "setting_id") -> DataFrame:
+    """The submissions that may run, in the form that jobs need.
+
+    Columns: ``id_col``, ``table_name`` without surrounding white space,
+    ``version``, ``source``, and for trimming jobs ``dest`` with its subfolder
+    and ``max_pages``; both are NULL for jobs that only profile.
+    """
+    may_run = settings_mismatch(settings, id_col).where("accepted").select(id_col)
+    trims = F.col("mode") == "profile_and_trim"
+    subfolder = _strip_slashes(F.coalesce("subfolder", F.lit("")))
+    digits = F.regexp_replace(page_limit_text(F.col("trim_to_pages")), r"^\+", "")
+    # no file has a billion pages, so longer numbers all mean the same
+    pages = F.when(F.length(digits) > 9, F.lit(10 ** 9)).otherwise(digits.try_cast("int"))
+    return settings.join(may_run, id_col, "left_semi").select(
+        id_col, F.regexp_replace("table_name", _TRIM, "").alias("table_name"), "version",
+        _strip_slashes(F.col("source")).alias("source"),
+        F.when(trims, F.concat(_strip_slashes(F.col("dest")), F.when(subfolder == "", "").otherwise(
+            F.concat(F.lit("/"), subfolder)))).alias("dest"),
+        F.when(trims, pages).alias("max_pages"))
+
+
 # -- one submission in plain Python (used before launching a job) ----------
 
 def _py_blank(v) -> bool:

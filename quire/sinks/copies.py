@@ -168,9 +168,11 @@ def _committer(mounts: Mounts):
     return commit
 
 
-def commit_copies(staged: DataFrame, mounts: Mounts | None = None) -> int:
+def commit_copies(staged: DataFrame, mounts: Mounts | None = None,
+                  order: tuple = ("modificationTime", "id")) -> int:
     """Second phase of the batch writer: the newest staged version of each
-    target becomes the copy; older staged versions are removed.
+    target, the last by the columns ``order``, becomes the copy; the others are
+    removed.
 
     ``staged`` is the (checkpointed) output of :func:`stage_copies`.  Only
     narrow rows are shuffled: distinct (target, version) pairs, reduced per
@@ -181,10 +183,10 @@ def commit_copies(staged: DataFrame, mounts: Mounts | None = None) -> int:
     ship_package(staged.sparkSession)
     mounts = mounts or Mounts()
     versions = (staged.where(F.col("written"))
-                 .select("target", "id", "modificationTime", "copy_sha256")
+                .select("target", "id", "copy_sha256", *[c for c in order if c != "id"])
                 .distinct())
     winners = (versions.groupBy("target")
-               .agg(F.max_by("id", F.struct("modificationTime", "id")).alias("winner_id")))
+               .agg(F.max_by("id", F.struct(*order)).alias("winner_id")))
     plan = skew_safe_lookup(versions, winners, "target", "inner").select(
         "target", "id", "winner_id", "copy_sha256")
     out = plan.mapInArrow(_committer(mounts), "target string, committed boolean")

@@ -35,7 +35,8 @@ def _location(spark: SparkSession, table: str) -> str:
     return next(r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r[0] == "Location")
 
 
-def _point(spark: SparkSession, table: str, batch: str, folder: str) -> None:
+def point_batch(spark: SparkSession, table: str, batch: str, folder: str) -> None:
+    """Make the result rows stored in ``folder`` the partition ``batch`` of an existing table."""
     where = f"PARTITION ({BATCH} = {_text(batch)})"
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {where} LOCATION {_text(folder)}")
     spark.sql(f"ALTER TABLE {table} {where} SET LOCATION {_text(folder)}")
@@ -46,7 +47,7 @@ def write_batch(spark: SparkSession, rows: DataFrame, table: str, batch: str) ->
     what it held."""
     folder = f"{_location(spark, table).rstrip('/')}/{batch}-{uuid.uuid4().hex}"
     rows.select(*RESULT_COLUMNS).write.parquet(folder)
-    _point(spark, table, batch, folder)
+    point_batch(spark, table, batch, folder)
 
 
 def append_rows(spark: SparkSession, rows: DataFrame, table: str, location: str) -> str:
@@ -80,7 +81,7 @@ def replace_older(spark: SparkSession, table: str, newer: str) -> None:
     left = {r[0] for r in spark.read.parquet(folder).select(F.col("of").cast("string")).distinct().collect()}
     for batch in touched:
         if batch in left:
-            _point(spark, table, batch, f"{folder}/of={batch}")
+            point_batch(spark, table, batch, f"{folder}/of={batch}")
         else:
             spark.sql(f"ALTER TABLE {table} DROP PARTITION ({BATCH} = {_text(batch)})")
 
@@ -97,7 +98,7 @@ def merge_into_table(spark: SparkSession, table: str, fresh: DataFrame) -> None:
     first, *others = batches or ["merged"]
     folder = f"{_location(spark, table).rstrip('/')}/merged-{uuid.uuid4().hex}"
     merge_by_id(spark.table(table), fresh).write.parquet(folder)
-    _point(spark, table, first, folder)
+    point_batch(spark, table, first, folder)
     if others:
         spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION ({BATCH} = {_text(b)})" for b in others))
 

@@ -117,6 +117,17 @@ def _first_rows(path: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
             yield first
 
 
+def new_paths(spark: SparkSession, listing: str, parts_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the paths in a stored listing, each once: ``path``, ``row`` and
+    ``part``, the file of the listing that holds its first row."""
+    fs, path = _fs(spark, listing)
+    fs.mkdirs(path)
+    rows = stream_listing(spark, listing, parts_per_trigger).select(
+        "path", "row", F.col("_metadata.file_path").alias("part"))
+    return rows.groupBy("path").applyInPandasWithState(
+        _first_rows, "path string, row long, part string", "taken boolean", "append", GroupStateTimeout.NoTimeout)
+
+
 @dataclass(frozen=True)
 class Ingest:
     """An ingest into a named table at an explicit location.
@@ -180,17 +191,11 @@ class Ingest:
         name = self._name(spark)
         ship_package(spark)
         create_table(spark, self.table, self.table_path)
-        fs, path = _fs(spark, self.listing)
-        fs.mkdirs(path)
 
         def take(new: DataFrame, number: int) -> None:
             self.take(new, f"{name}-{number}")
 
-        rows = stream_listing(spark, self.listing, self.parts_per_trigger).select(
-            "path", "row", F.col("_metadata.file_path").alias("part"))
-        new = rows.groupBy("path").applyInPandasWithState(
-            _first_rows, "path string, row long, part string", "taken boolean", "append",
-            GroupStateTimeout.NoTimeout)
+        new = new_paths(spark, self.listing, self.parts_per_trigger)
         writer = new.writeStream.foreachBatch(take).option("checkpointLocation", f"{self.checkpoint}/stream")
         if processing_time:
             return writer.trigger(processingTime=processing_time).start()
