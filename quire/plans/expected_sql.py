@@ -184,3 +184,25 @@ SELECT sha256(content) AS content_sha256, count(*) AS n_rows, count(DISTINCT pat
        max(length) AS length, min(path) AS first_path
 FROM pdf_files GROUP BY 1 HAVING count(DISTINCT path) >= 2
 """
+
+REQUESTS_BEFORE_LANDING = """
+WITH landed AS (
+    SELECT regexp_replace(path, '^file:', '') AS key, max(modificationTime) AS landed_at
+    FROM pdf_files GROUP BY 1)
+SELECT collection, count(*) AS requests,
+       count(*) FILTER (landed_at > requested_at) AS early,
+       count(*) FILTER (landed_at <= requested_at) AS landed,
+       count(*) FILTER (landed_at IS NULL) AS missing
+FROM path_requests LEFT JOIN landed ON key = regexp_replace(path, '^file:', '')
+GROUP BY collection
+"""
+
+MISSING_COPIES = """
+SELECT path, trimmed_path, max(modificationTime) AS last_time,
+       path IN (SELECT path FROM pdf_files) AS source_listed
+FROM inventory_history i
+WHERE trimmed AND NOT EXISTS (
+    SELECT 1 FROM dest_entries d
+    WHERE NOT is_dir AND regexp_replace(d.path, '^file:', '') = regexp_replace(i.trimmed_path, '^file:', ''))
+GROUP BY path, trimmed_path
+"""

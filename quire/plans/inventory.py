@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.paths import file_id, is_pdf
+from quire.functions.paths import file_id, is_pdf, normalize_path
 from quire.schemas import RESULT_COLUMNS
 
 
@@ -134,6 +134,19 @@ def stale_trimmed_copies(dest_entries: DataFrame, listing: DataFrame,
             .select("copy_path", "source_path", "copy_time", "source_time"))
 
 
+def missing_copies(inventory: DataFrame, dest_entries: DataFrame, listing: DataFrame) -> DataFrame:
+    """Copies that result rows claim but that don't stand at the destination, with
+    the time of the newest claim and whether the source is still listed.  A claim
+    without a path for its copy is one of them."""
+    claims = (inventory.where("trimmed").groupBy("path", "trimmed_path")
+              .agg(F.max("modificationTime").alias("last_time"))
+              .withColumn("_copy", normalize_path("trimmed_path")))
+    standing = dest_entries.where("NOT is_dir").select(normalize_path("path").alias("_copy"))
+    listed = listing.select("path").distinct().withColumn("_listed", F.lit(True))
+    return (claims.join(standing, "_copy", "left_anti").join(listed, "path", "left")
+            .select("path", "trimmed_path", "last_time", F.coalesce("_listed", F.lit(False)).alias("source_listed")))
+
+
 def retry_paths(inventory: DataFrame) -> DataFrame:
     """Distinct paths of failed rows, to feed back through the path-table job."""
     return failed_files(inventory).select("path").distinct()

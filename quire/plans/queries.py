@@ -221,6 +221,18 @@ def folder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.folder_summary(_profiled(spark, tables_dir))
 
 
+def copy_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source folder: the share of readable file versions with an up-to-date copy."""
+    return reports.copy_coverage(_profiled(spark, tables_dir), table(spark, tables_dir, "dest_entries"),
+                                 SOURCE_ROOT, DEST_ROOT)
+
+
+def requests_before_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection: requests that came too early, and those for files that never landed."""
+    return reports.requests_before_landing(table(spark, tables_dir, "path_requests"),
+                                           file_listing(_files(spark, tables_dir)))
+
+
 def overwritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths replaced in place, with several versions in the listing."""
     return reports.overwritten_files(file_listing(_files(spark, tables_dir)))
@@ -308,6 +320,12 @@ def stale_trimmed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     SOURCE_ROOT, DEST_ROOT)
 
 
+def missing_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies that the result table claims but that no longer stand."""
+    return inv.missing_copies(table(spark, tables_dir, "inventory_history"), table(spark, tables_dir, "dest_entries"),
+                              file_listing(_files(spark, tables_dir)))
+
+
 def merged_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The result table with freshly profiled rows replacing rows of the same id."""
     fresh = reports.one_per_id(_profiled(spark, tables_dir))

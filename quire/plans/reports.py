@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quire.functions.paths import is_pdf, utc_text
+from quire.functions.paths import is_pdf, normalize_path, trimmed_path, utc_text
+from quire.operators.joins import skew_safe_lookup
 
 # Page-count buckets of the histogram: (low, high), high None = no bound.
 PAGE_BUCKETS = [(1, 1), (2, 5), (6, 10), (11, 20), (21, 50), (51, 100), (101, 500), (501, None)]
@@ -118,6 +119,31 @@ def folder_summary(profile_rows: DataFrame) -> DataFrame:
                  F.count("error").alias("errors")))
 
 
+def copy_coverage(profile_rows: DataFrame, dest_entries: DataFrame, source_root: str, dest_root: str) -> DataFrame:
+    """Per source folder: readable file versions, and how many of them have a
+    copy from later than themselves."""
+    readable = one_per_id(profile_rows).where("total_pages IS NOT NULL").select(
+        "path", "modificationTime", trimmed_path("path", source_root, dest_root).alias("target"))
+    copies = dest_entries.where("NOT is_dir").groupBy(F.col("path").alias("target")).agg(
+        F.max("modificationTime").alias("copied"))
+    return (readable.join(copies, "target", "left").groupBy(folder_of("path").alias("folder"))
+            .agg(F.count(F.lit(1)).alias("versions"), F.count_if(F.col("copied") > F.col("modificationTime"))
+                 .alias("covered"))
+            .withColumn("coverage", F.col("covered") / F.col("versions")))
+
+
+def requests_before_landing(requests: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per collection: requests made before the newest version of their file
+    landed, after it, and for files that never did."""
+    landed = listing.groupBy(normalize_path("path").alias("key")).agg(F.max("modificationTime").alias("landed_at"))
+    asked = requests.select("collection", "requested_at", normalize_path("path").alias("key"))
+    return (skew_safe_lookup(asked, landed, "key").groupBy("collection")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(F.col("landed_at") > F.col("requested_at")).alias("early"),
+                 F.count_if(F.col("landed_at") <= F.col("requested_at")).alias("landed"),
+                 F.count_if(F.col("landed_at").isNull()).alias("missing")))
+
+
 def error_class(error) -> F.Column:
     """Text before the first ':' (or all of it), without surrounding white space."""
     e = F.col(error) if isinstance(error, str) else error

@@ -28,6 +28,8 @@ CASES = {
     "stale_trimmed_copies": (q.stale_trimmed_copies, sql.STALE_TRIMMED_COPIES),
     "misnamed_pdfs": (q.misnamed_pdfs, sql.MISNAMED_PDFS),
     "top_requested_paths": (q.top_requested_paths, sql.TOP_REQUESTED_PATHS),
+    "requests_before_landing": (q.requests_before_landing, sql.REQUESTS_BEFORE_LANDING),
+    "missing_copies": (q.missing_copies, sql.MISSING_COPIES),
     "inventory_reconcile": (q.inventory_reconcile, sql.INVENTORY_RECONCILE),
     "orphan_copies": (q.orphan_copies, sql.ORPHAN_COPIES),
     "flat_name_collisions": (q.flat_name_collisions, sql.FLAT_NAME_COLLISIONS),

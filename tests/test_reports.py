@@ -68,6 +68,19 @@ def test_largest_and_summaries(spark, data_dir):
     assert got == dict(folders)
 
 
+def test_copy_coverage_judges_each_version(spark, data_dir):
+    d = os.path.join(data_dir, "sf0.01")
+    copies = {r.path: r.modificationTime for r in q.table(spark, d, "dest_entries").where("NOT is_dir").collect()}
+    want = collections.defaultdict(lambda: [0, 0])
+    for r in {r.id: r for r in q.profile_landed_files(spark, d).where("total_pages IS NOT NULL").collect()}.values():
+        copied = copies.get(r.path.replace("file:/mnt/landing", "file:/mnt/trimmed", 1))
+        want[r.path.rpartition("/")[0]][0] += 1
+        want[r.path.rpartition("/")[0]][1] += copied is not None and copied > r.modificationTime
+    got = {r.folder: [r.versions, r.covered] for r in q.copy_coverage(spark, d).where(
+        "coverage = covered / versions").collect()}
+    assert got == dict(want) and any(covered for _, covered in got.values())
+
+
 def test_daily_summary_uses_utc_days(spark, data_dir):
     d = os.path.join(data_dir, "sf0.01")
     got = {r.day: (r.files, r.bytes, r.pages, r.errors)
