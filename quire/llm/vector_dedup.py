@@ -1,11 +1,13 @@
 """Near-duplicate vectors: an exact range join by distance to pivots.
 
 Unit vectors with a cosine of ``s`` or more lie within the angle r = acos(s) of
-each other.  A few vectors serve as pivots, and every vector belongs to the
-cell of its nearest pivot.  By the triangle inequality, a vector that has a
-neighbour in another cell is no more than 2 r further from that cell's pivot
-than from its own; it is copied to the cells where that holds.  So each cell
-holds all neighbours of its own members and is joined by itself.
+each other.  In each label with many vectors a few of them serve as pivots, and
+every vector belongs to the cell of its nearest pivot.  By the triangle
+inequality, a vector that has a neighbour in another cell is no more than 2 r
+further from that cell's pivot than from its own; it is copied to the cells
+where that holds.  So each cell holds all neighbours of its own members and is
+joined by itself.  Cells are no smaller than a task can join at once, as more
+of them would only mean more copies.
 
 Equal vectors are joined as one that stands for all of them.  A cell too large
 for one task is cut into blocks, and each pair of blocks is a task.  A task
@@ -26,11 +28,12 @@ from quire.llm.components import components
 from quire.operators.joins import skew_safe_lookup
 from quire.session import materialize, ship_package
 
-#: Distinct vectors for each pivot, until there are MAX_PIVOTS; these go to every task.
-VECTORS_PER_PIVOT = 5000
+#: Distinct vectors of a label for each of its pivots.
+VECTORS_PER_PIVOT = 16_000
+#: Pivots of all labels together, about; these go to every task.
 MAX_PIVOTS = 256
 #: Vectors that one task compares with as many others.
-BLOCK_VECTORS = 4000
+BLOCK_VECTORS = 16_000
 # Rounding may not cost a pair: angles are compared with this much to spare.
 _SLACK = 1e-6
 
@@ -40,32 +43,51 @@ def _unit(column) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _tops(root: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Where the ways up from ``nodes`` end."""
+    while (root[nodes] != nodes).any():
+        nodes = root[nodes]
+    return nodes
+
+
+def _pivots(classes: DataFrame, vectors_per_pivot: int) -> dict[tuple, np.ndarray]:
+    """Some vectors of each label and length that has more than ``vectors_per_pivot``."""
+    sizes = classes.groupBy("space").agg(F.count(F.lit(1)).alias("size"))
+    each = max(vectors_per_pivot, classes.count() // MAX_PIVOTS)
+    chosen = (classes.join(F.broadcast(sizes.where(F.col("size") > each)), "space")
+              .where(F.pmod(F.xxhash64("class"), "size") <= F.floor(F.col("size") / each))
+              .select("space", "v").collect())
+    found: dict[tuple, list] = {}
+    for row in chosen:
+        found.setdefault((row.space.label, row.space.size), []).append(row.v)
+    return {space: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for space, v in found.items()}
+
+
 def _cells(classes: DataFrame, radius: float, vectors_per_pivot: int) -> DataFrame:
     """Every class in its own cell (``home``) and in those it may have neighbours in."""
-    count = classes.count()
-    wanted = min(MAX_PIVOTS, 1 + count // vectors_per_pivot)
-    chosen = classes.orderBy(F.xxhash64("class")).limit(wanted).select("v").collect()
-    pivots: dict[int, np.ndarray] = {}
-    for size in {len(r.v) for r in chosen}:
-        rows = np.array([r.v for r in chosen if len(r.v) == size])
-        pivots[size] = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    pivots = _pivots(classes, vectors_per_pivot)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def placed(part: pa.RecordBatch, cell: int, home: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(np.full(len(home), cell)), pa.array(home)],
+                names=["space", "class", "n", "v", "cell", "home"])
+
         for batch in batches:
-            sizes = np.array([len(v) for v in batch["v"]])
-            for size in np.unique(sizes):
-                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                if size not in pivots:  # a length without a pivot is one cell
-                    near, own = np.ones((len(part), 1), bool), np.zeros(len(part), int)
-                else:
-                    angles = np.arccos(np.clip(_unit(part["v"]) @ pivots[size].T, -1, 1))
-                    own = angles.argmin(axis=1)
-                    near = angles <= angles.min(axis=1)[:, None] + 2 * radius + _SLACK
-                row, cell = np.nonzero(near)
-                placed = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*placed.columns, pa.array(cell), pa.array(own[row] == cell)],
-                    names=["space", "class", "n", "v", "cell", "home"])
+            rows: dict[tuple | None, list[int]] = {}
+            for k, space in enumerate(zip(*(f.to_pylist() for f in batch["space"].flatten()))):
+                rows.setdefault(space if space in pivots else None, []).append(k)
+            for space, some in rows.items():
+                part = batch.take(pa.array(some))
+                if space is None:  # labels without pivots are one cell each
+                    yield placed(part, 0, np.ones(len(some), bool))
+                    continue
+                angles = np.arccos(np.clip(_unit(part["v"]) @ pivots[space].T, -1, 1))
+                own, reach = angles.argmin(axis=1), angles.min(axis=1) + 2 * radius + _SLACK
+                for cell in range(angles.shape[1]):  # one by one: all copies at once may not fit in memory
+                    near = np.flatnonzero(angles[:, cell] <= reach)
+                    if len(near):
+                        yield placed(part.take(pa.array(near)), cell, own[near] == cell)
 
     return classes.select("space", "class", "n", "v").mapInArrow(
         place, "space struct<label:string,size:int>, class long, n long, v array<double>,"
@@ -102,9 +124,10 @@ def _links(placed: DataFrame, threshold: float, block_vectors: int) -> DataFrame
                 close = (unit[some] @ others >= threshold) & (ids[some][:, None] != ids[b])
                 links[some] = close @ n[b]
                 for k in np.flatnonzero(close.any(axis=1)):
-                    met = np.unique(root[np.append(b[close[k]], some[k])])
-                    if len(met) > 1:
-                        root[np.isin(root, met)] = met[0]
+                    met = np.append(b[close[k]], some[k])
+                    tops = _tops(root, met)
+                    root[tops] = root[met] = tops.min()
+            root = _tops(root, root)
         keep = (links > 0) | (root != np.arange(len(ids)))
         return pa.table({"class": ids[keep], "links": links[keep], "to": ids[root[keep]]})
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quire.llm.components import components
-from quire.llm.vector_dedup import link_vectors
+from quire.llm.vector_dedup import _cells, _pivots, link_vectors
 
 
 def brute_force(rows, threshold):
@@ -71,3 +71,22 @@ def test_components_of_chains_and_stars(spark):
             want = {n: min(x, y) if c in (x, y) else c for n, c in want.items()}
     assert found == want
     assert components(spark.createDataFrame([], "x long, y long")).count() == 0
+
+
+def test_pivots_of_each_label_and_small_batches(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.normal(size=24)], "large" if i % 4 else f"small {i % 40}") for i in range(2000)]
+    rows += [(2000 + i, [x * 2 + 0.01 for x in rows[i][1]], rows[i][2]) for i in range(0, 400, 7)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string").coalesce(1)
+    classes = table.selectExpr("struct(label, size(embedding) AS size) AS space", "vec_id AS class", "1L AS n",
+                               "embedding AS v")
+    assert {label for label, _ in _pivots(classes, 100)} == {"large"}
+    largest = classes.count()
+    # vectors this far apart are near to every cell, and still leave in batches no larger than they came
+    placed = _cells(classes, 0.4, 100)
+    sizes = placed.groupBy("cell", "home").count().collect()
+    assert sum(r["count"] for r in sizes if r.home) == largest
+    small = placed.where("space.label != 'large'")
+    assert small.count() == small.where("home").count()
+    found = link_vectors(table, vectors_per_pivot=100, block_vectors=50).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == brute_force(rows, 0.93)
