@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.sources import folder
-from quire.sources.files import file_listing, with_listing_order
+from quire.sources.files import file_listing, number_rows, with_listing_order
 from quire.sources.folder import list_files
 from quire.sources.storage import Mounts, strip_file_scheme
 
@@ -54,3 +54,20 @@ def test_listing_order_follows_stored_rows(spark, data_dir):
     files = spark.read.parquet(os.path.join(data_dir, "sf0.001", "pdf_files.parquet"))
     ordered = with_listing_order(files).select("path", F.col("_row.index").alias("i")).collect()
     assert [r.path for r in sorted(ordered, key=lambda r: r.i)] == [r.path for r in files.collect()]
+
+
+def test_rows_are_numbered_over_all_files(spark, workdir):
+    for part in range(3):
+        (spark.range(part * 10, part * 10 + 10).coalesce(1).write.mode("append").parquet(f"{workdir}/t/part={part}"))
+    numbered = number_rows(spark.read.parquet(f"{workdir}/t"), 5)
+    assert sorted((r.id + 5, r.row) for r in numbered.collect()) == [(n, n) for n in range(5, 35)]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, workdir):
+    names = {f"{k // 30}/{k}/{k}.pdf" for k in range(300)}
+    for name in names:
+        os.makedirs(f"{workdir}/in/{os.path.dirname(name)}")
+        open(f"{workdir}/in/{name}", "wb").close()
+    files = folder.list_files(spark, f"{workdir}/in")
+    assert files.rdd.getNumPartitions() <= folder.LISTING_TASKS
+    assert sorted(r.path.partition("/in/")[2] for r in files.collect()) == sorted(names)
