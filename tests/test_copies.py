@@ -4,10 +4,12 @@ import os
 import re
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quire.operators import _pdf, joins
+from quire.operators.pdf_udfs import TRIMMED_AT_ONCE, trimmed_batches
 from quire.operators.profile import trimmed_rows
 from quire.plans.copies import hand_off, retrim_outdated
 from quire.schemas import LISTING_SCHEMA
@@ -108,3 +110,13 @@ def test_bytes_never_move(spark, monkeypatch, bound):
             assert exchanges and not any("content" in e for e in exchanges)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_copies_are_built_a_few_at_a_time():
+    files = pa.record_batch({"id": [str(k) for k in range(50)], "content": [flat(3), b"", None, flat(1), b"x"] * 10})
+    parts = list(trimmed_batches([files], 2))
+    assert max(p.num_rows for p in parts) <= TRIMMED_AT_ONCE
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["id"] for r in rows] == files["id"].to_pylist()
+    assert [(r["total_pages"], r["copy_pages"], r["parse_error"] is None) for r in rows[:5]] == [
+        (3, 2, True), (None, None, False), (None, None, True), (1, 1, True), (None, None, False)]
