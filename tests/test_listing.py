@@ -1,6 +1,7 @@
 """The ingest into a result table: first rows win, batches count once."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -119,3 +120,12 @@ def test_folder_files_in_place(spark, workdir):
     assert found == {"a b.pdf": (len(flat(3)), 3, 2), "_x[1].pdf": (len(flat(1)), 1, 1),
                      ".é.PDF": (len(flat(2)), 2, 2), "deep/er/z.pdf": (0, None, None), "100% #.txt": (None,) * 3}
     assert job.result(spark).count() == len(files) and os.path.exists(f"{dest}/a b.pdf")
+
+
+def test_files_of_many_folders_share_a_part(spark, job, workdir):
+    for k in range(150):
+        os.makedirs(f"{workdir}/in/{k}")
+        open(f"{workdir}/in/{k}/{k}.pdf", "wb").close()
+    replace(job, source=f"{workdir}/in", in_place=True).find_new_files(spark)
+    rows = spark.read.parquet(job.listing).select("row", F.col("_metadata.file_path").alias("part")).collect()
+    assert sorted(r.row for r in rows) == list(range(150)) and len({r.part for r in rows}) == 1
