@@ -52,6 +52,22 @@ def test_parts_are_bounded_and_in_order(spark, job, workdir):
     assert max(p["numInputRows"] for p in query.recentProgress) <= 8
 
 
+def test_parts_are_written_by_tasks_of_their_own(spark, job):
+    """A task that writes many parts has to sort their bytes first."""
+    spark.sparkContext.setJobGroup("parts", "storing a listing")
+    store_listing(rows(spark, range(50)), job.listing, part_files=3)
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("parts") for s in tracker.getJobInfo(j).stageIds]
+    assert tracker.getStageInfo(max(stages)).numTasks == 17
+
+
+def test_empty_listing(spark, job):
+    store_listing(rows(spark, range(5)).where("row > 5"), job.listing)
+    job.run(spark)
+    assert job.result(spark).isEmpty()
+
+
 def test_repeated_batch_takes_its_own_place(spark, job):
     store_listing(rows(spark, range(7)), job.listing)
     job.run(spark)
