@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quire.operators.profile import profile
 from quire.sinks.inventory import append_rows
 from quire.sources.storage import Mounts
-from quire.streaming.ingest import STORED_LISTING, Ingest, SettingsMismatch, store_listing
+from quire.streaming.ingest import STORED_LISTING, Ingest, SettingsMismatch, new_paths, store_listing
 from tests.pdfs import flat
 
 
@@ -39,6 +39,19 @@ def test_each_path_once_from_its_first_row(spark, job):
     assert taken(job.result(spark)) == taken(profile(rows(spark, range(7))))
 
 
+def test_first_row_wins_among_the_parts_of_a_micro_batch(spark, job):
+    job = replace(job, parts_per_trigger=4)
+    store_listing(rows(spark, range(40)).repartition(5), job.listing, part_files=3)
+    job.run(spark)
+    assert taken(job.result(spark)) == taken(profile(rows(spark, range(7))))
+
+
+def test_new_paths_are_found_without_python(spark, job):
+    """Calling Python for every path takes milliseconds for each."""
+    plan = new_paths(spark, job.listing)._jdf.queryExecution().toString()
+    assert "Deduplicate" in plan and "Pandas" not in plan
+
+
 def test_parts_are_bounded_and_in_order(spark, job, workdir):
     store_listing(rows(spark, range(50)).repartition(7), job.listing, part_files=8, part_bytes=6000)
     parts = spark.read.parquet(job.listing).groupBy(
