@@ -75,6 +75,19 @@ def test_parts_are_written_by_tasks_of_their_own(spark, job):
     assert tracker.getStageInfo(max(stages)).numTasks == 17
 
 
+def test_many_parts_share_a_bounded_number_of_tasks(spark, job):
+    """With more than 200 tasks to write to, those that read files would gather their bytes in memory."""
+    spark.sparkContext.setJobGroup("many parts", "storing a listing")
+    store_listing(rows(spark, range(450)).repartition(3), job.listing, part_files=2)
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("many parts") for s in tracker.getJobInfo(j).stageIds]
+    assert tracker.getStageInfo(max(stages)).numTasks == 200
+    parts = spark.read.schema(STORED_LISTING).parquet(job.listing).groupBy(F.col("_metadata.file_name")).agg(
+        F.sort_array(F.collect_list("row")).alias("rows")).orderBy("file_name").collect()
+    assert [p.rows for p in parts] == [[n, n + 1] for n in range(0, 450, 2)]
+
+
 def test_empty_listing(spark, job):
     store_listing(rows(spark, range(5)).where("row > 5"), job.listing)
     job.run(spark)
