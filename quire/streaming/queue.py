@@ -35,7 +35,7 @@ from quire.sinks.copies import commit_copies, stage_copies
 from quire.sinks.inventory import BATCH, create_table, point_batch
 from quire.sources.folder import local_path
 from quire.sources.storage import Mounts
-from quire.streaming.ingest import STORED_LISTING, _fs, _write_text, first_rows, new_paths
+from quire.streaming.ingest import STORED_LISTING, _fs, _write_text, first_rows, new_paths, start_stream
 
 #: What the stream stores for each file and job, under a folder per run, queue and batch.
 OUTCOME = T.StructType([
@@ -115,9 +115,9 @@ class JobQueue:
         def take(new: DataFrame, number: int) -> None:
             self.take(first_rows(spark, new), jobs, earlier, f"{self.root}/outcomes/run={run}/queue={queue}/batch={number}")
 
-        (new_paths(spark, self.listing, self.parts_per_trigger).writeStream.foreachBatch(take)
-         .option("checkpointLocation", f"{self.root}/streams/{queue}").trigger(availableNow=True)
-         .start().awaitTermination())
+        start_stream(spark, new_paths(spark, self.listing, self.parts_per_trigger).writeStream.foreachBatch(take)
+                     .option("checkpointLocation", f"{self.root}/streams/{queue}").trigger(availableNow=True)
+                     ).awaitTermination()
         self.publish(spark, run)
 
     def _outcomes(self, spark: SparkSession) -> DataFrame:

@@ -52,6 +52,18 @@ def test_new_paths_are_found_without_python(spark, job):
     assert "Deduplicate" in plan and "Pandas" not in plan
 
 
+def test_few_state_partitions_for_each_core(spark, job):
+    """A micro-batch loads and stores each of them, even for a single path."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    store_listing(rows(spark, range(3)), job.listing)
+    query = job.start(session)
+    query.awaitTermination()
+    used = {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
+    assert used == {4 * spark.sparkContext.defaultParallelism}
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_parts_are_bounded_and_in_order(spark, job, workdir):
     store_listing(rows(spark, range(50)).repartition(7), job.listing, part_files=8, part_bytes=6000)
     parts = spark.read.parquet(job.listing).groupBy(
